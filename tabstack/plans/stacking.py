@@ -181,9 +181,20 @@ FROM ({_BY_MODEL_SQL}) m JOIN salary_obs c ON m.obs_id = c.obs_id WHERE pred IS
 """
 
 
+def one_row_per_fold(fold_preds: DataFrame) -> DataFrame:
+    """Fold predictions reduced to one row per (request, fold model).
+
+    Exact copies of a row collapse first; when a fold model still has several rows for a
+    request (repeats that disagree), the fold counts once with the mean of those rows'
+    non-NULL values, so the result does not depend on which copy a scan meets first.
+    """
+    fp = fold_preds.select("request_id", "fold", *MODELS.values()).distinct()
+    return fp.groupBy("request_id", "fold").agg(*[F.avg(c).alias(c) for c in MODELS.values()])
+
+
 def fold_rows(ws: Workspace) -> DataFrame:
     """Stored request predictions, one row per (request, fold model)."""
-    return ws.table("fold_predictions").dropDuplicates(["request_id", "fold"])
+    return one_row_per_fold(ws.table("fold_predictions"))
 
 
 def average_fold_predictions_frame(fold_preds: DataFrame) -> DataFrame:
@@ -201,8 +212,9 @@ def average_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FOLD_DEDUP_SQL = """
-SELECT request_id, fold, any_value(pred_boost_cat) AS pred_boost_cat, any_value(pred_boost_sub) AS pred_boost_sub
-FROM fold_predictions GROUP BY request_id, fold
+SELECT request_id, fold, avg(pred_boost_cat) AS pred_boost_cat, avg(pred_boost_sub) AS pred_boost_sub
+FROM (SELECT DISTINCT request_id, fold, pred_boost_cat, pred_boost_sub FROM fold_predictions)
+GROUP BY request_id, fold
 """
 
 AVERAGE_FOLD_PREDICTIONS_SQL = f"""
