@@ -104,6 +104,7 @@ def oof_target_encode(
     noise_key: str | None = None,
     seed: int = 42,
     name: str | None = None,
+    stats_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``<col>_te``: the mean target of the row's value over the *other* folds' rows.
 
@@ -111,10 +112,13 @@ def oof_target_encode(
     exactly. With ``noise_sigma`` > 0, the out-of-fold mean gets repeatable Normal noise
     keyed by ``noise_key`` and salted by the column name; fallback rows get none.
     The window over a category's fold rows sees at most k rows per category.
+    ``stats_rows`` (default ``train``) are the rows the sums come from; chained encodings
+    pass their common base table so each aggregation reads it instead of the earlier joins.
     """
     out_name = name or f"{col}_te"
+    source = train if stats_rows is None else stats_rows
     per_fold = (
-        train.where(F.col(col).isNotNull())
+        source.where(F.col(col).isNotNull())
         .groupBy(F.col(col).alias("_v"), F.col(fold_col).alias("_f"))
         .agg(F.sum(target).alias("_s"), F.count(F.lit(1)).alias("_n"))
     )

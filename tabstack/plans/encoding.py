@@ -194,12 +194,19 @@ FROM ({TRAIN_ROWS_SQL}) GROUP BY city
 
 
 def train_with_folds(ws: Workspace) -> DataFrame:
-    """Train rows with ``city_fold`` (groups = cities) and ``country_fold`` (groups = countries)."""
-    t = ws.train_rows
-    city = folds.balanced_group_folds(t, "city", K_FOLDS, SEED)
-    country = folds.balanced_group_folds(t, "country", K_FOLDS, SEED)
-    t = folds.attach_group_fold(t, city.select("city", "fold"), "city", "city_fold")
-    return folds.attach_group_fold(t, country.select("country", "fold"), "country", "country_fold")
+    """Train rows with ``city_fold`` (groups = cities) and ``country_fold`` (groups = countries).
+
+    Several encodings and reports read these rows, so they are written once per workspace.
+    """
+
+    def build() -> DataFrame:
+        t = ws.train_rows
+        city = folds.balanced_group_folds(t, "city", K_FOLDS, SEED)
+        country = folds.balanced_group_folds(t, "country", K_FOLDS, SEED)
+        t = folds.attach_group_fold(t, city.select("city", "fold"), "city", "city_fold")
+        return folds.attach_group_fold(t, country.select("country", "fold"), "country", "country_fold")
+
+    return ws.once("train_folds", build)
 
 
 def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,10 +252,11 @@ def oof_target_encode_plain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _oof(ws: Workspace, sigma: float) -> DataFrame:
-    t = train_with_folds(ws)
+    base = train_with_folds(ws)
     fallback = encoders.global_mean(ws.train_rows, "log_salary")
+    t = base
     for col, fold_col in (("role", "city_fold"), ("country", "city_fold"), ("city", "country_fold")):
-        t = encoders.oof_target_encode(t, col, fold_col, "log_salary", fallback, sigma, "obs_id", SEED)
+        t = encoders.oof_target_encode(t, col, fold_col, "log_salary", fallback, sigma, "obs_id", SEED, stats_rows=base)
     return t
 
 

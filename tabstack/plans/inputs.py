@@ -8,6 +8,7 @@ one, so each is computed once and later stages re-read the files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +27,21 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         self.persist = persist
+        self._built: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written once to the shared folder and read back (when persisting)."""
         return materialize(df, name) if self.persist else df
 
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Table ``name`` from ``build``, kept and built at most once per workspace."""
+        if name not in self._built:
+            self._built[name] = self.keep(build(), name)
+        return self._built[name]
+
     @cached_property
     def obs(self) -> DataFrame:
         return self.table("salary_obs")
@@ -63,13 +72,13 @@ class Workspace:
     def train_rows(self) -> DataFrame:
         """Usable observations enriched with indicators: the training rows of all jobs."""
         facts = self.clean_obs.select("obs_id", "country", "state", "city", "role", "log_salary")
-        return self._keep(enrich_left(facts, self.clean_costs, self.medians), "train_rows")
+        return self.keep(enrich_left(facts, self.clean_costs, self.medians), "train_rows")
 
     @cached_property
     def request_rows(self) -> DataFrame:
         """Every scoring request enriched with indicators."""
         facts = self.requests.select("request_id", "country", "state", "city", "role")
-        return self._keep(enrich_left(facts, self.clean_costs, self.medians), "request_rows")
+        return self.keep(enrich_left(facts, self.clean_costs, self.medians), "request_rows")
 
     def both_rows(self, cols: list[str]) -> DataFrame:
         """Train and request rows stacked as (split, row_id, *cols)."""
