@@ -91,9 +91,13 @@ LABEL_CROSSED = {"country_role": ["country", "role"]}
 
 
 def _vocab(ws: Workspace) -> DataFrame:
+    """The label vocabulary, written once per workspace: every code join reads it."""
     cols = ["country", "state", "city", "role"]
-    return encoders.label_vocabulary(
-        [ws.train_rows.select(*cols), ws.request_rows.select(*cols)], LABEL_COLUMNS, LABEL_CROSSED
+    return ws.once(
+        "label_vocabulary",
+        lambda: encoders.label_vocabulary(
+            [ws.train_rows.select(*cols), ws.request_rows.select(*cols)], LABEL_COLUMNS, LABEL_CROSSED
+        ),
     )
 
 
