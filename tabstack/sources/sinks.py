@@ -1,32 +1,35 @@
 """Table sinks and lineage cuts.
 
-Jobs that must leave a table behind write parquet into the shared folder the cluster names
-in ``spark.checkpoint.dir``. Each write goes to a fresh sub-folder (never overwriting), so a
-job never deletes output it did not create in the same run. When the session has no
-checkpoint folder, writes are skipped and the DataFrame is returned with its lineage intact.
+Jobs that reuse an intermediate table write it as parquet into the shared folder the cluster
+names in ``spark.checkpoint.dir``. Each write goes to a fresh sub-folder (never overwriting),
+so a job never deletes output it did not create in the same run. A local session without that
+setting gets a temporary folder; a cluster without it is an error, since its executors would
+not see each other's files.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, or None when none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    return root or None
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session."""
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tabstack-checkpoints-"))
+    return context.getCheckpointDir()
 
 
-def fresh_table_path(spark: SparkSession, name: str) -> str | None:
+def fresh_table_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder for table ``name`` under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if root is None:
-        return None
-    return f"{root.rstrip('/')}/tabstack-tables/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark).rstrip('/')}/tabstack-tables/{name}-{uuid.uuid4().hex}"
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -38,23 +41,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the shared folder and return the table read back.
 
     This both persists the job's output and cuts the lineage, so later stages re-read the
-    written files instead of recomputing the plan (and survive executor loss). Without a
-    shared folder the input is returned unchanged.
+    written files instead of recomputing the plan (and survive executor loss).
     """
     spark = df.sparkSession
     path = fresh_table_path(spark, name)
-    if path is None:
-        return df
     write_table(df, path)
     return spark.read.parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint when the session has a checkpoint folder, else the input.
+    """Reliable checkpoint in the shared folder.
 
     Used for iterative plans (boosting rounds, ranks) whose lineage would otherwise grow.
     ``localCheckpoint`` is never used: it does not survive the loss of an executor.
     """
-    if checkpoint_root(df.sparkSession) is None:
-        return df
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
