@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstack.llm import byte_bpe, chat, language, mixing, quality, simhash, token_counts
+from tabstack.llm import byte_bpe, chat, language, main_text, mixing, neighbours, quality, simhash, token_counts, url_rules
 from tabstack.sources.tables import table_path
 
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -58,3 +60,21 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation that no longer one begins with, as one text for training."""
     return chat.render_conversations(spark.read.parquet(table_path(data_dir, "conversations")))
+
+
+def blocked_urls(spark: SparkSession, data_dir: str, rules: tuple[tuple[str, str], ...] = URL_RULES) -> DataFrame:
+    """Whether each page's address is allowed, with blocks carried over to its aliases."""
+    return url_rules.judge_urls(spark.read.parquet(table_path(data_dir, "pages")), rules)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, and its length in characters."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    found = pages.select("page_id", "url", main_text.extract_main_text(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one, searched among all of them."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0)
