@@ -21,8 +21,8 @@ from tabstack.sources.sinks import materialize
 CODE_BITS = 256
 # Vectors that rotations and the search radius are learned from, about.
 SAMPLE_ROWS = 20_000
-# Rows and queries of one search task.
-BLOCK_ROWS, BLOCK_QUERIES = 25_000, 2_000
+# Vector components in the rows of one search task, and the queries it answers.
+BLOCK_COMPONENTS, BLOCK_QUERIES = 1_600_000, 2_000
 # Share of the true neighbours in the sample that the search radius has to reach.
 REACH = 0.985
 BYTE_BITS = np.bitwise_count(np.arange(256, dtype=np.uint8))
@@ -57,7 +57,8 @@ def learn_codes(sample: np.ndarray, bits: int = CODE_BITS, rounds: int = 20) ->
 
 def codes_of(vectors: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> np.ndarray:
     """Codes as rows of bytes."""
-    return np.packbits((vectors - mean) @ projection > 0, axis=1)
+    parts = [(vectors[at : at + 4096] - mean) @ projection > 0 for at in range(0, max(1, len(vectors)), 4096)]
+    return np.packbits(np.concatenate(parts), axis=1)
 
 
 def learn_radius(sample: np.ndarray, codes: np.ndarray, k: int, probes: int = 300) -> int:
@@ -119,7 +120,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     radius = learn_radius(sample, codes_of(sample, mean, projection), k)
     model = vectors.sparkSession.sparkContext.broadcast((mean, projection))
 
-    blocks, query_blocks = math.ceil(common.n / BLOCK_ROWS), math.ceil(common.asking / BLOCK_QUERIES)
+    blocks, query_blocks = math.ceil(common.n * dimension / BLOCK_COMPONENTS), math.ceil(common.asking / BLOCK_QUERIES)
 
     def dealt(own: str, n: int, other: str, others: int) -> list[Column]:
         part = F.pmod(F.xxhash64(F.lit(own), "vec_id"), F.lit(n)).cast("int").alias(own)
