@@ -211,6 +211,8 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     Repeated rows of one doc_id count as copies; one of them stays.
     """
     found = materialize(simhash_components(docs, shingle_words, max_bits).select("doc_id", "component_id"), "simhash-groups")
-    kept = docs.join(found.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    # The ids to keep grow with the corpus, so each text moves once to its id and none are broadcast.
+    keep = found.where("doc_id = component_id").select("doc_id").distinct().hint("merge")
+    kept = docs.join(keep, "doc_id", "left_semi").select(*docs.columns)
     repeated = found.groupBy("doc_id").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
