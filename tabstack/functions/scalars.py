@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 
 # A plain decimal number: optional sign, digits with at most one decimal point, optional
 # exponent. Anything else (thousands separators, decimal commas, units, inf, NaN) is not.
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Cells that mean "no value" in the cost-of-living feed (compared after trimming spaces).
 INDICATOR_NULL_TOKENS = ("", "NA", "Na", "na", "N/A", "null", "NaN", "-")

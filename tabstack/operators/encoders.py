@@ -101,7 +101,7 @@ def oof_target_encode(
     target: str,
     fallback: float,
     noise_sigma: float = 0.0,
-    noise_key: str | None = None,
+    noise_key: str | Column | None = None,
     seed: int = 42,
     name: str | None = None,
     stats_rows: DataFrame | None = None,

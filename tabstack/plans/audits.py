@@ -97,25 +97,18 @@ SELECT CAST(date_trunc('month', reported_at AT TIME ZONE 'UTC') AS DATE) AS mont
 FROM salary_obs GROUP BY 1
 """
 
-_EXACT_BELOW = 1000
-
-
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-NULL countries, states, cities and roles among usable observations.
 
-    HyperLogLog (1% relative error) sizes every column in one pass; a column whose
-    estimate is small is then counted exactly, which costs little because its distinct set
-    is small.
+    One pass with a sketch of 2^14 registers for each column (relative error below 1%).
     """
-    obs = Workspace(spark, data_dir).clean_obs
-    cols = ["country", "state", "city", "role"]
-    est = obs.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in cols]).first().asDict()
-    small = [c for c in cols if est[c] < _EXACT_BELOW]
-    if small:
-        exact = obs.agg(*[F.countDistinct(c).alias(c) for c in small]).first().asDict()
-        est.update(exact)
-    rows = [(c, int(est[c])) for c in cols]
-    return spark.createDataFrame(rows, "column_name string, n_distinct bigint")
+    return distinct_counts(Workspace(spark, data_dir).clean_obs, ["country", "state", "city", "role"])
+
+
+def distinct_counts(rows: DataFrame, cols: list[str]) -> DataFrame:
+    """(column_name, n_distinct): estimated distinct non-NULL values of each text column."""
+    sketched = rows.agg(*[F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, 14)), F.lit(0)).alias(c) for c in cols])
+    return sketched.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("n_distinct")) for c in cols])))
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

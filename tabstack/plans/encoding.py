@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabstack.functions.scalars import cross_columns
@@ -32,7 +32,7 @@ def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country, state, city and role of train and request rows encoded by their train counts."""
     ws = Workspace(spark, data_dir)
     rows = ws.both_rows(CATEGORIES)
-    enc = encoders.frequency_encode(rows, ws.train_rows, CATEGORIES)
+    enc = encoders.frequency_encode(rows, ws.train_keys, CATEGORIES)
     return enc.select("split", "row_id", *[f"{c}_freq" for c in CATEGORIES])
 
 
@@ -51,7 +51,7 @@ def city_role_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crossed city_role key of train and request rows and its count among train rows."""
     ws = Workspace(spark, data_dir)
     rows = ws.both_rows(["city", "role"])
-    enc = encoders.cross_frequency_encode(rows, ws.train_rows, ["city", "role"], "city_role")
+    enc = encoders.cross_frequency_encode(rows, ws.train_keys, ["city", "role"], "city_role")
     return enc.select("split", "row_id", "city_role", "city_role_freq")
 
 
@@ -96,7 +96,7 @@ def _vocab(ws: Workspace) -> DataFrame:
     return ws.once(
         "label_vocabulary",
         lambda: encoders.label_vocabulary(
-            [ws.train_rows.select(*cols), ws.request_rows.select(*cols)], LABEL_COLUMNS, LABEL_CROSSED
+            [ws.train_keys.select(*cols), ws.request_keys.select(*cols)], LABEL_COLUMNS, LABEL_CROSSED
         ),
     )
 
@@ -146,7 +146,7 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     out = None
     for c in CATEGORIES:
-        seen = ws.train_rows.where(F.col(c).isNotNull()).select(F.col(c).alias("_v")).distinct().withColumn("_seen", F.lit(True))
+        seen = ws.train_keys.where(F.col(c).isNotNull()).select(F.col(c).alias("_v")).distinct().withColumn("_seen", F.lit(True))
         r = ws.requests.select(F.col(c).alias("_x"))
         joined = r.join(seen, r["_x"] == seen["_v"], "left")
         part = joined.agg(
@@ -169,7 +169,7 @@ UNSEEN_CATEGORIES_SQL = " UNION ALL ".join(
 def role_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean log salary and rows per role over train rows, plus an overall row with role NULL."""
     ws = Workspace(spark, data_dir)
-    t = ws.train_rows
+    t = ws.train_keys
     per_role = t.where(F.col("role").isNotNull()).groupBy("role").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.avg("log_salary").alias("mean_log_salary")
     )
@@ -188,7 +188,7 @@ UNION ALL SELECT NULL, count(*), avg(log_salary) FROM ({TRAIN_ROWS_SQL})
 def hash_group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train city's fold by a portable hash of its name, with its train row count."""
     ws = Workspace(spark, data_dir)
-    return folds.hash_group_folds(ws.train_rows, "city", K_FOLDS, SEED)
+    return folds.hash_group_folds(ws.train_keys, "city", K_FOLDS, SEED)
 
 
 HASH_GROUP_FOLDS_SQL = f"""
@@ -197,20 +197,26 @@ FROM ({TRAIN_ROWS_SQL}) GROUP BY city
 """
 
 
-def train_with_folds(ws: Workspace) -> DataFrame:
+def train_with_folds(ws: Workspace, indicators: bool = False) -> DataFrame:
     """Train rows with ``city_fold`` (groups = cities) and ``country_fold`` (groups = countries).
 
     Several encodings and reports read these rows, so they are written once per workspace.
+    The rows hold the indicator columns only if ``indicators`` asks for them.
     """
 
     def build() -> DataFrame:
-        t = ws.train_rows
+        t = ws.train_rows if indicators else ws.train_keys
         city = folds.balanced_group_folds(t, "city", K_FOLDS, SEED)
         country = folds.balanced_group_folds(t, "country", K_FOLDS, SEED)
         t = folds.attach_group_fold(t, city.select("city", "fold"), "city", "city_fold")
         return folds.attach_group_fold(t, country.select("country", "fold"), "country", "country_fold")
 
-    return ws.once("train_folds", build)
+    return ws.once("train_folds_wide" if indicators else "train_folds", build)
+
+
+def noise_key() -> Column:
+    """A text for each train row: the observation's id, with a number on its further copies."""
+    return F.concat(F.col("obs_id").cast("string"), F.when(F.col("copy") > 1, F.concat(F.lit(":"), F.col("copy"))).otherwise(""))
 
 
 def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +233,7 @@ def fold_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     out = None
     for grouping in ("city", "country"):
-        f = folds.balanced_group_folds(ws.train_rows, grouping, K_FOLDS, SEED)
+        f = folds.balanced_group_folds(ws.train_keys, grouping, K_FOLDS, SEED)
         per_fold = f.groupBy("fold").agg(
             F.sum("n_rows").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_groups")
         )
@@ -257,20 +263,20 @@ def oof_target_encode_plain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _oof(ws: Workspace, sigma: float) -> DataFrame:
     base = train_with_folds(ws)
-    fallback = encoders.global_mean(ws.train_rows, "log_salary")
+    fallback = encoders.global_mean(ws.train_keys, "log_salary")
     t = base
     for col, fold_col in (("role", "city_fold"), ("country", "city_fold"), ("city", "country_fold")):
-        t = encoders.oof_target_encode(t, col, fold_col, "log_salary", fallback, sigma, "obs_id", SEED, stats_rows=base)
+        t = encoders.oof_target_encode(t, col, fold_col, "log_salary", fallback, sigma, noise_key(), SEED, stats_rows=base)
     return t
 
 
 def target_encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role, country and city of each scoring request encoded by full-train mean log salary."""
     ws = Workspace(spark, data_dir)
-    fallback = encoders.global_mean(ws.train_rows, "log_salary")
+    fallback = encoders.global_mean(ws.train_keys, "log_salary")
     r = ws.requests.select("request_id", "role", "country", "city")
     for c in ("role", "country", "city"):
-        r = encoders.target_encode(r, ws.train_rows, c, "log_salary", fallback)
+        r = encoders.target_encode(r, ws.train_keys, c, "log_salary", fallback)
     return r.select("request_id", "role_te", "country_te", "city_te")
 
 
@@ -312,4 +318,4 @@ def cross_fit_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     fold-averaged request predictions."""
     ws = Workspace(spark, data_dir)
     t = train_with_folds(ws)
-    return cross_fit_category_mean(t, ws.request_rows, "role", "city_fold", "log_salary", "obs_id", "request_id", K_FOLDS)
+    return cross_fit_category_mean(t, ws.request_keys, "role", "city_fold", "log_salary", "obs_id", "request_id", K_FOLDS)

@@ -1,9 +1,9 @@
 """Shared inputs of the named jobs: raw tables, cleaned tables, train and request rows.
 
 A ``Workspace`` reads a data folder once per job and builds each derived table lazily, the
-first time a job asks for it. Tables that later stages read several times (the enriched
-train and request rows) are written to the shared checkpoint folder when the session has
-one, so each is computed once and later stages re-read the files.
+first time a job asks for it. Tables that later stages read several times are written to the
+shared checkpoint folder, so each is computed once and later stages re-read the files. Jobs
+that need no indicator read the key rows, which hold the same rows without the 52 columns.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabstack.functions.scalars import blank_to_null
 from tabstack.operators import cleaning
 from tabstack.operators.relational import enrich_left
 from tabstack.sources.sinks import materialize
-from tabstack.sources.tables import read_table
+from tabstack.sources.tables import INDICATOR_COLUMNS, PLACE_KEYS, read_table
 
 
 class Workspace:
@@ -68,20 +69,47 @@ class Workspace:
     def clean_costs(self) -> DataFrame:
         return cleaning.clean_living_costs(self.costs, self.medians)
 
+    def _enriched(self, facts: DataFrame, indicators: list[str]) -> DataFrame:
+        """``facts`` once for each cost row of their place, which ``copy`` numbers from 1."""
+        costs = self.clean_costs if indicators else self.costs.select(*PLACE_KEYS)
+        place = Window.partitionBy(*[blank_to_null(k) for k in PLACE_KEYS]).orderBy(F.xxhash64(*costs.columns))
+        numbered = costs.withColumn("copy", F.row_number().over(place))
+        fills = [*(self.medians if indicators else []), 1.0]
+        rows = enrich_left(facts, numbered, fills, value_cols=[*indicators, "copy"])
+        return rows.withColumn("copy", F.col("copy").cast("int"))
+
+    @cached_property
+    def train_facts(self) -> DataFrame:
+        return self.clean_obs.select("obs_id", "country", "state", "city", "role", "log_salary")
+
     @cached_property
     def train_rows(self) -> DataFrame:
         """Usable observations enriched with indicators: the training rows of all jobs."""
-        facts = self.clean_obs.select("obs_id", "country", "state", "city", "role", "log_salary")
-        return self.keep(enrich_left(facts, self.clean_costs, self.medians), "train_rows")
+        return self.keep(self._enriched(self.train_facts, INDICATOR_COLUMNS), "train_rows")
+
+    @cached_property
+    def train_keys(self) -> DataFrame:
+        """The training rows without their indicators."""
+        return self.keep(self._enriched(self.train_facts, []), "train_keys")
 
     @cached_property
     def request_rows(self) -> DataFrame:
         """Every scoring request enriched with indicators."""
-        facts = self.requests.select("request_id", "country", "state", "city", "role")
-        return self.keep(enrich_left(facts, self.clean_costs, self.medians), "request_rows")
+        return self.keep(self._enriched(self.request_facts, INDICATOR_COLUMNS), "request_rows")
+
+    @cached_property
+    def request_facts(self) -> DataFrame:
+        return self.requests.select("request_id", "country", "state", "city", "role")
+
+    @cached_property
+    def request_keys(self) -> DataFrame:
+        """The enriched request rows without their indicators."""
+        return self.keep(self._enriched(self.request_facts, []), "request_keys")
 
     def both_rows(self, cols: list[str]) -> DataFrame:
         """Train and request rows stacked as (split, row_id, *cols)."""
-        t = self.train_rows.select(F.lit("train").alias("split"), F.col("obs_id").alias("row_id"), *cols)
-        r = self.request_rows.select(F.lit("request").alias("split"), F.col("request_id").alias("row_id"), *cols)
+        wide = not set(cols).isdisjoint(INDICATOR_COLUMNS)
+        train, requests = (self.train_rows, self.request_rows) if wide else (self.train_keys, self.request_keys)
+        t = train.select(F.lit("train").alias("split"), F.col("obs_id").alias("row_id"), *cols)
+        r = requests.select(F.lit("request").alias("split"), F.col("request_id").alias("row_id"), *cols)
         return t.unionByName(r)
