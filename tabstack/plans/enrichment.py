@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabstack.operators import regional
+from tabstack.operators.stats import unpivot_columns
 from tabstack.plans.inputs import Workspace
 from tabstack.plans.sql_fragments import INDICATORS, REQUEST_ROWS_SQL, TRAIN_ROWS_SQL
 from tabstack.sources.sinks import materialize
@@ -97,6 +98,33 @@ FROM ({_TRAIN_LONG_BY_LEVEL_SQL}) GROUP BY level, group_value, indicator
 """
 
 
+def indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each indicator's distribution over request rows is from that over train rows.
+
+    ``distance`` is the largest difference between the two shares of rows up to a value, and
+    ``n_outside`` counts request rows outside the range of the train rows. Both are null or
+    zero for an indicator that one side does not have.
+    """
+    rows = Workspace(spark, data_dir).both_rows(INDICATOR_COLUMNS)
+    places = rows.groupBy("split", *INDICATOR_COLUMNS).agg(F.count("*").alias("n"))
+    long = unpivot_columns(places, ["split", "n"], INDICATOR_COLUMNS, "indicator", "value")
+    counted = [F.coalesce(F.sum(F.when((F.col("split") == s) & F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias(s) for s in ("train", "request")]
+    values = long.groupBy("indicator", "value").agg(*counted)
+    whole = Window.partitionBy("indicator")
+    upto = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    of_train = F.when(F.col("train") > 0, F.col("value"))
+    values = values.select(
+        "indicator", "request", "value", *[F.sum(s).over(whole).alias(f"n_{s}") for s in ("train", "request")],
+        *[F.sum(s).over(upto).alias(f"{s}_upto") for s in ("train", "request")],
+        F.min(of_train).over(whole).alias("low"), F.max(of_train).over(whole).alias("high"),
+    )
+    gap = F.abs(F.try_divide(F.col("train_upto"), F.col("n_train")) - F.try_divide(F.col("request_upto"), F.col("n_request")))
+    outside = F.when((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")), F.col("request")).otherwise(0)
+    return values.groupBy(F.col("indicator").cast("int").alias("indicator"), "n_train", "n_request").agg(
+        F.max(gap).alias("distance"), F.sum(outside).cast("bigint").alias("n_outside")
+    )
+
+
 def approx_country_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate per-country indicator medians over train rows (rank error within 1%)."""
     ws = Workspace(spark, data_dir)

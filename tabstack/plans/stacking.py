@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tabstack.functions.scalars import clip, inverse_log_target
 from tabstack.operators import folds, ridge
+from tabstack.operators.ranking import global_rank, rank_within
 from tabstack.operators.stats import rmse, rmspe
 from tabstack.plans.inputs import Workspace
 from tabstack.plans.sql_fragments import USABLE_OBS_SQL
-from tabstack.sources.csv import write_csv
-from tabstack.sources.sinks import fresh_table_path
+from tabstack.sources.csv import read_csv, write_csv
+from tabstack.sources.sinks import fresh_table_path, materialize
 
 MODELS = {"boost_cat": "pred_boost_cat", "boost_sub": "pred_boost_sub"}
 ALPHAS = (0.1, 0.3, 1.0, 3.0)
@@ -403,12 +404,61 @@ def write_submission(spark: SparkSession, data_dir: str, out_path: str | None =
     Without ``out_path`` the CSV goes to a new folder under the shared checkpoint folder.
     """
     sub = submission_frame(stack_blend_frame(Workspace(spark, data_dir)))
-    path = out_path or fresh_table_path(spark, "submission_csv")
-    if path is not None:
-        write_csv(sub, path)
+    write_csv(sub, out_path or fresh_table_path(spark, "submission_csv"))
     return sub
 
 
+def write_submission_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The submission as one comma-separated file with a header, returned as read from that file.
+
+    Without ``out_path`` the file goes to a new folder under the shared checkpoint folder.
+    """
+    path = out_path or fresh_table_path(spark, "submission_file")
+    write_csv(submission_frame(stack_blend_frame(Workspace(spark, data_dir))), path, single_file=True)
+    return read_csv(spark, path, "ID bigint, salary_average double")
+
+
+def ridge_blend_coefficients_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blend's weights refit without each shuffled fold, for every penalty of the search."""
+    model, rows = fit_blend(blend_frame(Workspace(spark, data_dir)))
+    by_fold = ridge.moments_by(rows, ["z_cat", "z_sub"], "y_c", "blend_fold")
+    fitted = [
+        (int(f), a, a == model.alpha, fits[f].intercept + model.y_mean, *map(float, fits[f].weights), (ridge.sse(m, fits[f]) / m.n) ** 0.5)
+        for a, _, fits in ridge.ridge_cv(by_fold, ALPHAS)
+        for f, m in by_fold.items()
+    ]
+    return spark.createDataFrame(fitted, "fold int, alpha double, selected boolean, intercept double, w_cat double, w_sub double, rmse double")
+
+
+def salary_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each predicted salary with a range that nine in ten past errors of its role stay within.
+
+    The width of n past errors is the k-th smallest absolute one, k = 9 (n + 1) / 10 rounded
+    up. Roles with too few errors for that, and requests without a role, use all errors.
+    """
+    ws = Workspace(spark, data_dir)
+    errors = blend_oof_predictions(spark, data_dir).join(ws.obs.select("obs_id", "role"), "obs_id")
+    errors = materialize(errors.where(F.col("residual").isNotNull()).select("role", "obs_id", F.abs("residual").alias("error")), "blend-errors")
+    k = F.floor((9 * (F.col("n") + 1) + 9) / 10).cast("long")
+
+    sizes = errors.where(F.col("role").isNotNull()).groupBy("role").agg(F.count("*").alias("n"))
+    ranked = rank_within(errors.where(F.col("role").isNotNull()), ["role"], ["error", "obs_id"], rank_col="place")
+    by_role = ranked.join(sizes, "role").where(F.col("place") == k - 1).select("role", F.col("error").alias("of_role"))
+    n = errors.count()
+    overall = global_rank(errors, ["error", "obs_id"], "place").where(F.col("place") == min((9 * (n + 1) + 9) // 10, n) - 1).first()
+
+    priced = stack_blend_frame(ws).join(ws.requests.select("request_id", "role"), "request_id", "left").join(by_role, "role", "left")
+    width = F.coalesce("of_role", F.lit(overall["error"] if overall else None).cast("double"))
+
+    def salary(log_value: Column) -> Column:
+        return clip(inverse_log_target(log_value), CLIP_LOWER, CLIP_UPPER)
+
+    return priced.select(
+        F.col("request_id").alias("ID"), salary(F.col("pred_log")).alias("salary_average"),
+        salary(F.col("pred_log") - width).alias("lower"), salary(F.col("pred_log") + width).alias("upper"), width.alias("log_width"),
+    )
+
+
 def prediction_summary_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submitted salaries summarized per country of the scoring requests."""
     ws = Workspace(spark, data_dir)
