@@ -142,7 +142,8 @@ def ordered_target_stats(
     prior: float,
     seed: int = 42,
     name: str | None = None,
-    bucket_bits: int = 8,
+    bucket_bits: int = 12,
+    skip_copies: bool = False,
 ) -> DataFrame:
     """Add ``<col>_ots``: (sum of earlier targets of the value + prior) / (earlier rows + 1).
 
@@ -150,19 +151,23 @@ def ordered_target_stats(
     To keep a hot value from landing in one task, each value's rows are split into
     2^bucket_bits hash-range buckets: the running sum runs within (value, bucket), and the
     totals of earlier buckets come from a small per-(value, bucket) table.
+    With ``skip_copies``, rows that share an id do not count as earlier than each other.
     """
     out_name = name or f"{col}_ots"
     shift = 32 - bucket_bits
     keyed = rows.select(
         "*",
         F.col(col).isNull().alias("_isnull"),
-        F.coalesce(F.col(col), F.lit("")).alias("_val"),
+        F.coalesce(F.col(col).cast("string"), F.lit("")).alias("_val"),
         seeded_hash(seed, id_col).alias("_h"),
     ).withColumn("_b", F.shiftright(F.col("_h"), shift))
     within = Window.partitionBy("_isnull", "_val", "_b").orderBy("_h", id_col).rowsBetween(Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("_s_in", F.coalesce(F.sum(target).over(within), F.lit(0.0))).withColumn(
         "_n_in", F.count(F.lit(1)).over(within)
     )
+    if skip_copies:
+        first = F.min(F.struct("_n_in", "_s_in")).over(Window.partitionBy("_isnull", "_val", "_b", id_col))
+        keyed = keyed.withColumn("_first", first).withColumns({c: F.col("_first")[c] for c in ("_n_in", "_s_in")}).drop("_first")
     buckets = keyed.groupBy("_isnull", "_val", "_b").agg(F.sum(target).alias("_bs"), F.count(F.lit(1)).alias("_bn"))
     before = Window.partitionBy("_isnull", "_val").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
