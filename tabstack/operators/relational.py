@@ -1,4 +1,4 @@
-"""Joins and set operations: enrichment, lookups with defaults, tagged unions.
+"""The enrichment join of fact rows with the cost dimension.
 
 The enrichment join leaves the choice of algorithm to Catalyst and AQE: the cost dimension
 is broadcast only when its measured size is under the session's broadcast threshold, and a
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabstack.functions.scalars import blank_to_null
@@ -50,31 +50,3 @@ def enrich_left(
         F.coalesce(F.col("_matched"), F.lit(False)).alias("matched"),
         *fills,
     )
-
-
-def lookup_with_default(
-    df: DataFrame,
-    mapping: DataFrame,
-    key: str,
-    value: str,
-    default: Column | float | int,
-    out: str | None = None,
-) -> DataFrame:
-    """Attach ``mapping[value]`` by ``key`` (byte-for-byte, NULL keys never match).
-
-    Unseen and missing keys get ``default``. ``mapping`` must hold one row per key.
-    """
-    name = out or value
-    m = mapping.select(F.col(key).alias("_lk"), F.col(value).alias("_lv"))
-    d = default if isinstance(default, Column) else F.lit(default)
-    joined = df.join(m, df[key] == m["_lk"], "left")
-    return joined.select(*[df[c] for c in df.columns if c != name], F.coalesce(F.col("_lv"), d).alias(name))
-
-
-def union_tagged(frames: dict[str, DataFrame], split_col: str = "split") -> DataFrame:
-    """UNION ALL by column name, with a literal column naming each input."""
-    out = None
-    for tag, df in frames.items():
-        tagged = df.select(F.lit(tag).alias(split_col), "*")
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    return out

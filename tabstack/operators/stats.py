@@ -63,12 +63,6 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], cols: Sequence[str], inde
     return df.select(*ids, F.inline(pairs))
 
 
-def value_counts(df: DataFrame, col: str | Column, name: str = "value", count_name: str = "n_rows") -> DataFrame:
-    """Rows per non-NULL value, compared byte for byte."""
-    c = F.col(col) if isinstance(col, str) else col
-    return df.select(c.alias(name)).where(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias(count_name))
-
-
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row count and NULL count per column of each table (NaN counts as NULL in doubles).
 

@@ -9,7 +9,6 @@ from tabstack.operators import regional
 from tabstack.operators.stats import unpivot_columns
 from tabstack.plans.inputs import Workspace
 from tabstack.plans.sql_fragments import INDICATORS, REQUEST_ROWS_SQL, TRAIN_ROWS_SQL
-from tabstack.sources.sinks import materialize
 from tabstack.sources.tables import INDICATOR_COLUMNS
 
 TRAIN_COLUMNS = ["obs_id", "country", "state", "city", "role", "log_salary", "matched", *INDICATOR_COLUMNS]
@@ -174,9 +173,3 @@ FROM rows LEFT JOIN g ON rows.{level} = g.{level} CROSS JOIN fb
 
 ATTACH_COUNTRY_MEDIANS_SQL = _attach_sql("country", 10, "_country_med")
 ATTACH_STATE_MEDIANS_SQL = _attach_sql("state", 52, "_state_med")
-
-
-def write_enriched_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the enriched train and request tables and return them read back."""
-    ws = Workspace(spark, data_dir)
-    return materialize(ws.train_rows, "enriched_train"), materialize(ws.request_rows, "enriched_requests")
