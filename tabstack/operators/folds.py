@@ -93,7 +93,7 @@ def balanced_group_folds(rows: DataFrame, group: str, k: int = 5, seed: int = 42
         sizes.withColumn("_h", tie_key), ["n_rows"], ["_h", group], rank_col="_r"
     )
     assigned = ranked.join(
-        F.broadcast(seg_df),
+        seg_df,
         (ranked["n_rows"] == seg_df["size"]) & (ranked["_r"] >= seg_df["start"]) & (ranked["_r"] < seg_df["end"]),
     )
     return assigned.select(group, "fold", F.col("n_rows").cast("bigint"))

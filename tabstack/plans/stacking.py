@@ -35,14 +35,14 @@ def require_nonempty(df: DataFrame, name: str) -> None:
         raise ValueError(f"prediction table '{name}' is empty; the blend needs its rows")
 
 
-def blend_frame(ws: Workspace) -> DataFrame:
-    """Valid observations with both stored out-of-fold predictions and their labels."""
+def blend_frame(ws: Workspace, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Valid observations with both stored out-of-fold predictions, their labels and the columns ``carry``."""
     oof = ws.table("oof_predictions")
-    clean = ws.clean_obs.select("obs_id", "log_salary", "salary_average")
+    clean = ws.clean_obs.select("obs_id", "log_salary", "salary_average", *carry)
     return (
         oof.join(clean, "obs_id")
         .where(F.col("pred_boost_cat").isNotNull() & F.col("pred_boost_sub").isNotNull())
-        .select("obs_id", "fold", "pred_boost_cat", "pred_boost_sub", "log_salary", "salary_average")
+        .select("obs_id", "fold", "pred_boost_cat", "pred_boost_sub", "log_salary", "salary_average", *carry)
     )
 
 
@@ -147,8 +147,7 @@ FROM (SELECT model, count(*) AS n, sqrt(avg(power(log_salary - pred, 2))) AS rms
 
 def oof_rmse_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold log RMSE of each base model per country of the observation."""
-    ws = Workspace(spark, data_dir)
-    b = blend_frame(ws).join(ws.clean_obs.select("obs_id", "country"), "obs_id")
+    b = blend_frame(Workspace(spark, data_dir), ("country",))
     return _by_model(b, ["country", "log_salary"]).groupBy("model", "country").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), rmse("log_salary", "pred").alias("rmse_log")
     )
@@ -162,8 +161,7 @@ FROM ({_BY_MODEL_SQL}) m JOIN salary_obs c ON m.obs_id = c.obs_id GROUP BY model
 
 def oof_error_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold log RMSE and bias of each base model per role."""
-    ws = Workspace(spark, data_dir)
-    b = blend_frame(ws).join(ws.obs.select("obs_id", "role"), "obs_id")
+    b = blend_frame(Workspace(spark, data_dir), ("role",))
     return (
         _by_model(b, ["role", "log_salary"])
         .where(F.col("pred").isNotNull())
