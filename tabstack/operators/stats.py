@@ -2,9 +2,9 @@
 
 Exact medians are computed from a value histogram: rows are first counted per
 (group, value) with map-side partial aggregation, so a hot group holding a third of all
-rows is reduced to its distinct values before any shuffle. A running sum over the
-histogram, sorted by value within the group, then locates the middle position(s). This
-spills to disk like any sort, unlike an in-memory percentile buffer.
+rows is reduced to its distinct values before any shuffle. Counts by value range then tell
+which range holds the middle position(s), and only the values of that range are sorted, so
+no task sorts a whole group.
 """
 
 from __future__ import annotations
@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Value ranges for each doubling of a value, by which the histogram of a group is split.
+RANGES_PER_DOUBLING = 1024
+
+
+def value_range(value: Column) -> Column:
+    """A whole number that never falls as ``value`` grows; NaN counts as the largest value."""
+    doublings = F.signum(value) * F.log2(1 + F.abs(value))
+    return F.floor(F.nanvl(doublings, F.lit(float("inf"))) * RANGES_PER_DOUBLING)
+
+
 def exact_median(
     df: DataFrame,
     keys: Sequence[str],
@@ -36,17 +46,24 @@ def exact_median(
         df.where(F.col(value_col).isNotNull())
         .groupBy(*keys, value_col)
         .agg(F.sum(w).alias("_w"))
+        .withColumn("_range", value_range(F.col(value_col)))
     )
     by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_cum", F.sum("_w").over(running)).withColumn("_n", F.sum("_w").over(by_group))
+    upto = by_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lo = F.floor((F.col("_n") - 1) / 2)
     hi = F.floor(F.col("_n") / 2)
-    first_pos = F.col("_cum") - F.col("_w")
-    last_pos = F.col("_cum") - 1
-    covers = ((first_pos <= lo) & (lo <= last_pos)) | ((first_pos <= hi) & (hi <= last_pos))
+    middle = (
+        hist.groupBy(*keys, "_range")
+        .agg(F.sum("_w").alias("_rows"))
+        .select("*", F.sum("_rows").over(upto).alias("_upto"), F.sum("_rows").over(by_group).alias("_n"))
+        .where((F.col("_upto") > lo) & (F.col("_upto") - F.col("_rows") <= hi))
+        .select(*[F.col(k).alias(f"_m_{k}") for k in [*keys, "_range"]], (F.col("_upto") - F.col("_rows")).alias("_before"), "_n")
+    )
+    near = hist.join(middle, [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in [*keys, "_range"]])
+    running = Window.partitionBy(*keys, "_range").orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = near.withColumn("_cum", F.col("_before") + F.sum("_w").over(running))
     return (
-        hist.where(covers)
+        near.where((F.col("_cum") > lo) & (F.col("_cum") - F.col("_w") <= hi))
         .groupBy(*keys)
         .agg(F.max("_n").alias(n_col), F.avg(value_col).alias(median_col))
     )
