@@ -35,7 +35,9 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 LISTS = {"ul", "ol", "dl", "table"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "figcaption", "tr", "ul", "ol"}
 ARTICLE = {"article", "main"}
-ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "template", "svg", "math", "object", "canvas", "audio", "video"}
+# These never hold an article; the others are only marked as beside it.
+NO_ARTICLE = {"head", "button", "select", "template", "svg", "math", "object", "canvas", "audio", "video"}
+ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "alert", "menu", "menubar", "form"}
 # Words of a class or id that name something beside the article.
 ASIDE_WORDS = set(
@@ -43,16 +45,20 @@ ASIDE_WORDS = set(
     "subscribe subscription popup modal overlay comment comments commentlist reply replies disqus discussion sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs footer share sharing social related recommended recommendations pagination pager login signup search widget skip".split()
 )
+# Characters from which a block with punctuation counts as prose.
+PROSE_CHARS = 40
+# An element around the article has more than this many times the text that no mark covers.
+WRAPPED = 4
 
 
 class Element:
     """An open tag of the page: its place in the tree and whether it is beside the article."""
 
-    __slots__ = ("aside", "chosen", "in_article", "inside", "name", "parent", "path")
+    __slots__ = ("aside", "chosen", "in_article", "inside", "marked", "name", "parent", "path", "prose")
 
-    def __init__(self, name: str, parent: Element | None, aside: bool, path: int) -> None:
-        self.name, self.parent, self.aside, self.path = name, parent, aside, path
-        self.chosen, self.inside = 0, False
+    def __init__(self, name: str, parent: Element | None, aside: bool, marked: bool, path: int) -> None:
+        self.name, self.parent, self.aside, self.marked, self.path = name, parent, aside, marked, path
+        self.chosen, self.inside, self.prose = 0, False, 0
         self.in_article = name in ARTICLE or bool(parent and parent.in_article)
 
     def up(self) -> Iterator[Element]:
@@ -63,33 +69,72 @@ class Element:
             at = at.parent
 
 
-def is_aside(name: str, marks: str, inside: Element) -> bool:
-    """Whether a new element holds a menu, notice, advert, form or the like."""
-    if inside.aside or name in ASIDE:
+def is_hidden(name: str, marks: str, inside: Element) -> bool:
+    """Whether a new element holds nothing that a page shows as text."""
+    return inside.aside or name in NO_ARTICLE or any(hidden for _, _, hidden in MARKS.findall(marks))
+
+
+def is_marked(name: str, marks: str, inside: Element) -> bool:
+    """Whether a new element is marked as a menu, notice, advert, form or the like."""
+    if name in ASIDE:
         return True
     in_article = name in ARTICLE or inside.in_article
     if name == "header" and not in_article:
         return True
-    for kind, value, hidden in MARKS.findall(marks):
+    for kind, value, _ in MARKS.findall(marks):
         words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
-        if hidden or kind.lower() == "role" and words & ASIDE_ROLES:
+        if kind.lower() == "role" and words & ASIDE_ROLES:
             return True
         if kind and kind.lower() != "role" and name not in ("html", "body", *ARTICLE) and (words & ASIDE_WORDS or "header" in words and not in_article):
             return True
     return False
 
 
+def set_asides(elements: list[Element], blocks: list[tuple[Element, list[tuple[Element, str]]]]) -> None:
+    """Settles which marked elements are beside the article.
+
+    Wrappers of a whole page carry such marks too: a form around the body, or a class that
+    says the page has a sidebar. So a mark does not count on an element that holds most of the
+    page's prose, less what marked elements hold that are beside the article themselves. It
+    counts where the text without marks is an article of its own, if a short one: in an element
+    of that name, or not much shorter than the prose.
+    """
+    for element in elements[1:]:
+        element.inside = element.marked or element.aside or element.parent.inside
+    left = plain = 0
+    has_article = False
+    for _, parts in blocks:
+        text = "".join(part for _, part in parts)
+        for element, part in parts:
+            if not element.inside and (n := len(part.strip())):
+                plain += n
+                has_article = has_article or element.in_article
+        if len(text) >= PROSE_CHARS and PUNCTUATION.search(text):
+            for element, part in parts:
+                element.prose += len(part)
+                left += len(part)
+    for element in reversed(elements[1:]):
+        wraps = 2 * element.prose > left and element.prose > WRAPPED * plain and (element.in_article or not has_article)
+        if element.marked and not wraps:
+            element.aside = True
+            left -= element.prose
+        else:
+            element.parent.prose += element.prose
+    for element in elements[1:]:
+        element.aside = element.aside or element.parent.aside
+
+
 def text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     """The elements of a page, outer before inner ones, and its (element, text) blocks.
 
-    Blocks that are marked as beside the article are left out.
+    Text beside the article is left out.
     """
-    root = at = Element("", None, False, 0)
+    root = at = Element("", None, False, False, 0)
     elements = [root]
     paths: dict[tuple[int, str], int] = {}
     opened: Counter[str] = Counter()
-    blocks: list[tuple[Element, str]] = []
-    parts: list[str] = []
+    blocks: list[tuple[Element, list[tuple[Element, str]]]] = []
+    parts: list[tuple[Element, str]] = []
 
     def block_of(element: Element) -> Element:
         while element.name in INLINE and element.parent:
@@ -97,8 +142,8 @@ def text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         return element
 
     def end_block() -> None:
-        if text := " ".join("".join(parts).split()):
-            blocks.append((block_of(at), text))
+        if parts:
+            blocks.append((block_of(at), parts.copy()))
         parts.clear()
 
     def close(element: Element) -> Element:
@@ -112,7 +157,7 @@ def text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         tag = MARKUP.search(html, done)
         text = html[done : tag.start() if tag else len(html)]
         if text and not at.aside:
-            parts.append(unescape(text))
+            parts.append((at, unescape(text)))
         if not tag:
             break
         done = tag.end()
@@ -127,7 +172,7 @@ def text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             if name == "hr":
                 end_block()
             elif name == "br" and not at.aside:
-                parts.append(" ")
+                parts.append((at, " "))
             continue
         if name not in INLINE:
             end_block()
@@ -148,10 +193,13 @@ def text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
                 elif e.name in LISTS:
                     break
         opened[name] += 1
-        at = Element(name, at, is_aside(name, marks, at), paths.setdefault((at.path, name), len(paths) + 1))
+        hidden = is_hidden(name, marks, at)
+        at = Element(name, at, hidden, not hidden and is_marked(name, marks, at), paths.setdefault((at.path, name), len(paths) + 1))
         elements.append(at)
     end_block()
-    return elements, blocks
+    set_asides(elements, blocks)
+    shown = ((element, " ".join("".join(part for e, part in parts if not e.aside).split())) for element, parts in blocks)
+    return elements, [(element, text) for element, text in shown if text]
 
 
 def main_text(html: str | None) -> str:

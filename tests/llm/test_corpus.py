@@ -29,6 +29,10 @@ LONG = "A paragraph with commas, full stops, and enough words to count as prose;
         (f"<article><p>{LONG}</p><section class='comments'><p>{LONG}</p></section><form>{LONG}</form><script>'</p>'</script></article>", LONG),
         (f"<header><h1>Site</h1></header><main><header><h1>Head</h1></header><p>{LONG[:9]}<b>{LONG[9:]}</b></main>", f"Head\n{LONG}"),
         (f"<p>{LONG}<!-- hidden --> a&nbsp;\n b<br>c", f"{LONG} a b c"),
+        (f"<body><form id=aspnetForm><nav>Menu</nav><div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div><footer>Me, 2020.</footer></form>", f"Title\n{LONG}\n{LONG}"),
+        (f"<div class='page has-sidebar'><div><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div></div>", f"{LONG}\n{LONG}"),
+        (f"<div class=with-comments><div><p>{LONG}</p></div><ol class=comments>{f'<li class=comment>{LONG}</li>' * 9}</ol></div>", LONG),
+        (f"<p>{LONG} <span class=ad>Buy, now.</span>End.<div hidden><p>{LONG * 3}</div>", f"{LONG} End."),
     ],
 )
 def test_main_text(html, text):
