@@ -27,7 +27,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written in a language that the corpus has labels for."""
-    found = language.identify_languages(docs, name=VERDICT)
+    found = language.identify_languages(docs, name=VERDICT, only_known=True)
     known = (F.col(VERDICT)["lang_pred"] != language.UNKNOWN) & (F.col(VERDICT)["score"] >= MIN_LANGUAGE_SCORE)
     return found.where(known).select(*docs.columns)
 

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from tabstack.llm.language import held_out, identify_languages
 from tabstack.llm.quality import fit_rule_weights, judge_quality, measure, repeated_words
 from tabstack.llm.url_rules import judge_urls, leads_to
@@ -70,6 +71,21 @@ def test_language_on_held_out_texts(spark):
     assert found[903].lang_pred == "de" and 0 <= found[903].score <= 1
 
 
+def test_texts_in_no_labelled_language(spark):
+    draw = random.Random(6)
+    rows = [(i, " ".join(draw.choices(WORDS[lang].split(), k=40)), lang) for i, lang in enumerate([*WORDS] * 60)]
+    others = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+        # Random letters made up for this test.
+        " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)),
+    ]
+    docs = documents(spark, [*rows, *((1000 + i, text) for i, text in enumerate(others))])
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == set(range(len(rows)))
+
+
 def test_language_without_labels_or_rows(spark):
     assert [r.language.lang_pred for r in identify_languages(documents(spark, [(1, "text")])).collect()] == ["und"]
     assert identify_languages(documents(spark, [])).count() == 0
