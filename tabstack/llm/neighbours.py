@@ -62,7 +62,10 @@ def codes_of(vectors: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> n
 
 
 def learn_radius(sample: np.ndarray, codes: np.ndarray, k: int, probes: int = 300) -> int:
-    """Bits within which REACH of the k nearest neighbours lie, for vectors of the sample."""
+    """Bits within which REACH of the k nearest neighbours lie, for the first vectors of the sample.
+
+    The sample has to be in random order, or one dense group of vectors sets the radius for all.
+    """
     apart = []
     for i in range(min(probes, len(sample))):
         distance = ((sample - sample[i]) ** 2).sum(1)
@@ -114,7 +117,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     rows = rows.where(F.size("embedding") == dimension)
 
     chosen = F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(1 << 20)) < min(1.0, SAMPLE_ROWS / common.n) * (1 << 20)
-    sample = rows.where(chosen).orderBy("vec_id").select("embedding").toArrow()["embedding"]
+    sample = rows.where(chosen).orderBy(F.xxhash64(F.lit("order"), "vec_id"), "vec_id").select("embedding").toArrow()["embedding"]
     sample = as_matrix(sample, dimension) if len(sample) else np.zeros((1, dimension))
     mean, projection = learn_codes(sample)
     radius = learn_radius(sample, codes_of(sample, mean, projection), k)

@@ -93,6 +93,21 @@ def test_neighbours_against_all_distances(spark):
     assert len(found) == 700 and hits >= 0.9 * 700
 
 
+def test_neighbours_where_the_first_ids_are_copies(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.standard_normal((4000, 32)).astype(np.float32)
+    vectors[:400] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    queries = range(400, 4000, 40)
+    found = nearest(table, (F.col("vec_id") >= 400) & (F.col("vec_id") % 40 == 0)).collect()
+    hits = 0
+    for q in queries:
+        distance = np.sqrt(((vectors.astype(float) - vectors[q]) ** 2).sum(1))
+        distance[q] = np.inf
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.lexsort((np.arange(4000), distance))[:10].tolist()))
+    assert hits >= 0.95 * 10 * len(queries)
+
+
 def test_neighbours_of_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 3.0]), (2, [4.0, 2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()] == [(0, 1, 1, 1.0), (0, 2, 2, 3.0)]
