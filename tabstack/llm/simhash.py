@@ -208,8 +208,16 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_bits: int =
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents without near copies: the one with the smallest doc_id of each component.
 
-    Repeated rows of one doc_id count as copies; one of them stays.
+    Repeated rows of one doc_id count as copies; one of them stays. Documents without a doc_id
+    come after all others: where no near copy has an id, one of them stays.
     """
+    ids = docs.agg(F.max("doc_id").alias("top"), F.count_if(F.col("doc_id").isNull()).alias("missing")).first()
+    if ids.missing:
+        # Numbers above all ids stand in for the missing ones; equal texts share theirs.
+        top = max(0, ids.top or 0)
+        number = top + 1 + F.pmod(F.xxhash64("text"), F.lit((1 << 63) - 1 - top))
+        kept = keep_one_per_group(docs.withColumn("doc_id", F.coalesce("doc_id", number)), shingle_words, max_bits)
+        return kept.withColumn("doc_id", F.when(F.col("doc_id") <= top, F.col("doc_id")))
     found = materialize(simhash_components(docs, shingle_words, max_bits).select("doc_id", "component_id"), "simhash-groups")
     # The ids to keep grow with the corpus, so each text moves once to its id and none are broadcast.
     keep = found.where("doc_id = component_id").select("doc_id").distinct().hint("merge")

@@ -72,5 +72,12 @@ def test_odd_rows(spark):
     assert kept.columns == documents(spark, rows).columns
 
 
+def test_documents_without_an_id_stay_unless_copied(spark):
+    texts = [f"{word} stands at the start of a text that has {word} and {word} in many of its {word} places" for word in ("apple", "river", "stone")]
+    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1].upper()), (None, texts[2])]
+    kept = keep_one_per_group(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, texts[1]), (0, texts[2]), (1, texts[0])]
+
+
 def test_empty_table(spark):
     assert simhash_components(documents(spark, [])).count() == 0
