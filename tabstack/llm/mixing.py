@@ -16,8 +16,9 @@ from tabstack.sources.sinks import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
-# Key ranges that a source is summed by; only one of them is ever sorted.
-KEY_RANGES = 4096
+# Key ranges for each doubling of a key, by which a source is summed; only one of them is ever
+# sorted. Whatever the weight, none holds more than about one in 4,000 documents.
+RANGES_PER_DOUBLING = 1024
 # Sums of whole numbers and a rounded share are compared with this much room.
 ROUNDING = 1e-6
 
@@ -43,7 +44,7 @@ def sampling_key(doc_id: Column, weight: Column) -> Column:
 def with_draws(docs: DataFrame) -> DataFrame:
     """``docs`` with the columns mix_size, mix_key and mix_range that the sampling goes by."""
     sized = docs.withColumns({"mix_size": word_count(F.col("text")), "mix_key": sampling_key(F.col("doc_id"), quality_weight(F.col("text")))})
-    return sized.withColumn("mix_range", F.floor((1 - F.exp(-F.col("mix_key"))) * KEY_RANGES).cast("int"))
+    return sized.withColumn("mix_range", F.floor(F.log2(F.greatest("mix_key", F.lit(2.0**-60))) * RANGES_PER_DOUBLING).cast("int"))
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:

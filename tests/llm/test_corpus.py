@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tabstack.llm.chat import render_conversations
 from tabstack.llm.main_text import extract_main_text, main_text
-from tabstack.llm.mixing import mix_sources, mixed_documents, source_targets
+from tabstack.llm.mixing import mix_sources, mixed_documents, source_targets, with_draws
 from tabstack.llm.neighbours import nearest
 from tests.llm.helpers import documents, needs_tokenizers
 
@@ -70,6 +70,12 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mix_sources(documents(spark, [])).count() == 0
 
 
+def test_key_ranges_are_small_for_every_weight(spark):
+    for text in ("plain words only", "# a * b | c"):
+        drawn = with_draws(documents(spark, [(i, text, None, "a") for i in range(4000)]))
+        assert drawn.groupBy("mix_range").count().agg(F.max("count")).first()[0] < 20
+
+
 def test_neighbours_against_all_distances(spark):
     draw = np.random.default_rng(2)
     centres = draw.standard_normal((20, 24))
