@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabstack.operators import regional
-from tabstack.operators.stats import unpivot_columns
+from tabstack.operators.stats import unpivot_columns, value_range
 from tabstack.plans.inputs import Workspace
 from tabstack.plans.sql_fragments import INDICATORS, REQUEST_ROWS_SQL, TRAIN_ROWS_SQL
 from tabstack.sources.tables import INDICATOR_COLUMNS
@@ -108,14 +108,23 @@ def indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     places = rows.groupBy("split", *INDICATOR_COLUMNS).agg(F.count("*").alias("n"))
     long = unpivot_columns(places, ["split", "n"], INDICATOR_COLUMNS, "indicator", "value")
     counted = [F.coalesce(F.sum(F.when((F.col("split") == s) & F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias(s) for s in ("train", "request")]
-    values = long.groupBy("indicator", "value").agg(*counted)
-    whole = Window.partitionBy("indicator")
-    upto = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    values = long.groupBy("indicator", "value").agg(*counted).withColumn("range", value_range(F.col("value")))
+    # Sums by value range come first, so that no task sorts all values of an indicator.
     of_train = F.when(F.col("train") > 0, F.col("value"))
-    values = values.select(
-        "indicator", "request", "value", *[F.sum(s).over(whole).alias(f"n_{s}") for s in ("train", "request")],
-        *[F.sum(s).over(upto).alias(f"{s}_upto") for s in ("train", "request")],
-        F.min(of_train).over(whole).alias("low"), F.max(of_train).over(whole).alias("high"),
+    ranges = values.groupBy(F.col("indicator").alias("of_indicator"), F.col("range").alias("of_range")).agg(
+        F.sum("train").alias("in_train"), F.sum("request").alias("in_request"), F.min(of_train).alias("least"), F.max(of_train).alias("most")
+    )
+    whole = Window.partitionBy("of_indicator")
+    before = whole.orderBy("of_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(
+        "of_indicator", "of_range", *[F.sum(f"in_{s}").over(whole).alias(f"n_{s}") for s in ("train", "request")],
+        *[F.coalesce(F.sum(f"in_{s}").over(before), F.lit(0)).alias(f"{s}_before") for s in ("train", "request")],
+        F.min("least").over(whole).alias("low"), F.max("most").over(whole).alias("high"),
+    )
+    upto = Window.partitionBy("indicator", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    values = values.join(ranges, (F.col("indicator") == F.col("of_indicator")) & F.col("range").eqNullSafe(F.col("of_range"))).select(
+        "indicator", "request", "value", "n_train", "n_request", "low", "high",
+        *[(F.col(f"{s}_before") + F.sum(s).over(upto)).alias(f"{s}_upto") for s in ("train", "request")],
     )
     gap = F.abs(F.try_divide(F.col("train_upto"), F.col("n_train")) - F.try_divide(F.col("request_upto"), F.col("n_request")))
     outside = F.when((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")), F.col("request")).otherwise(0)

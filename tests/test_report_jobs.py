@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -16,6 +17,12 @@ from tabstack.plans.enrichment import indicator_drift
 from tabstack.plans.inputs import Workspace
 
 
+def test_drift_sorts_values_within_ranges(spark, sf0001):
+    plan = indicator_drift(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    sorts = re.findall(r"windowspecdefinition\(([^()]*), value#\d+ ASC", plan)
+    assert sorts and all("range#" in keys for keys in sorts)
+
+
 def test_drift_matches_numpy(spark, sf0001):
     ws = Workspace(spark, sf0001)
     train, requests = (t.select("col_1", "col_47").toPandas() for t in (ws.train_rows, ws.request_rows))
