@@ -37,6 +37,12 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run wrote to a path from ``fresh_table_path`` and needs no more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the shared folder and return the table read back.
 
