@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstack.llm import byte_bpe, chat, language, main_text, mixing, neighbours, quality, simhash, token_counts, url_rules
+from tabstack.llm import bpe_transducer, byte_bpe, chat, language, main_text, mixing, neighbours, quality, simhash, token_counts, url_rules, vector_codes
 from tabstack.sources.tables import table_path
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -78,3 +79,22 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors to every hundredth one, searched among all of them."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def transducer_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of every document's ids, and of the text decoded from them."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = bpe_transducer.encode_documents(spark.read.parquet(table_path(data_dir, "documents")), ranks)
+    n_tokens = (F.octet_length("ids") / bpe_transducer.ID.itemsize).cast("long")
+    digests = [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")]
+    return bpe_transducer.decode_documents(encoded, ranks).select("doc_id", n_tokens.alias("n_tokens"), *digests)
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding, with the error of its label and a digest of the codebooks."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    coded, entries = vector_codes.compress_vectors(vectors, ["vec_id", "label"])
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, entries.ravel().tolist())).encode()).hexdigest()
+    found = coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+    return found.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
