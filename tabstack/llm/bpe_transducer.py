@@ -32,7 +32,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # Ids are kept as unsigned 32-bit integers in this byte order.
 ID = np.dtype("<u4")
 # States, and short pieces with their ids, that a worker keeps before it starts afresh.
-MAX_STATES, MAX_PIECES, SHORT = 200_000, 500_000, 40
+MAX_STATES, MAX_PIECES, SHORT = 250_000, 250_000, 40
 # Bytes of a long piece after which its final tokens are given, and pieces in a run.
 STRETCH, PIECES_PER_RUN = 4096, 10_000
 NEVER = float("inf")
@@ -43,9 +43,9 @@ class State(dict):
 
     __slots__ = ("transducer", "ways", "ended")
 
-    def __init__(self, transducer: Transducer, ways: tuple[tuple[bytes, bytes], ...]) -> None:
-        # Each way is a begun token and the token before it; on the last way none is begun.
-        self.transducer, self.ways, self.ended = transducer, ways, ways[-1][1]
+    def __init__(self, transducer: Transducer, ways: tuple[bytes, ...]) -> None:
+        # For each way a begun token and the token before it; on the last way none is begun.
+        self.transducer, self.ways, self.ended = transducer, ways, ways[-1]
 
     def __missing__(self, byte: int) -> State:
         following = self[byte] = self.transducer.step(self.ways, byte)
@@ -60,11 +60,13 @@ class Transducer(dict):
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.ranks, self.max_states = ranks, max_states
         self.token_of_id = dict(zip(ranks.values(), ranks, strict=True))
-        self.begun = {token[:n] for token in ranks for n in range(1, len(token))}
+        # Each beginning of a token, and each token, as the one object that all states share.
+        self.begun = {part: part for token in ranks for part in (token[:n] for n in range(1, len(token)))}
+        self.whole = {token: token for token in ranks}
         self.edge = functools.lru_cache(1 << 17)(self._edge)
         self.apart = functools.lru_cache(1 << 17)(self._apart)
         self.states: dict[tuple, State] = {}
-        self.start = State(self, ((b"", b""),))
+        self.start = State(self, (b"", b""))
 
     def halves(self, token: bytes) -> list[bytes]:
         """The two tokens that the last merge within ``token`` joins."""
@@ -103,16 +105,16 @@ class Transducer(dict):
             else:
                 j += 1
 
-    def step(self, ways: tuple[tuple[bytes, bytes], ...], byte: int) -> State:
+    def step(self, ways: tuple[bytes, ...], byte: int) -> State:
         """The state after one more byte."""
         found, ended, read = [], b"", bytes((byte,))
-        for begun, before in ways:
+        for begun, before in batched(ways, 2):
             token = begun + read
             if token in self.begun:
-                found.append((token, before))
+                found += (self.begun[token], before)
             if not ended and token in self.ranks and (not before or self.apart(before, token)):
-                ended = token
-        key = (*found, (b"", ended))
+                ended = self.whole[token]
+        key = (*found, b"", ended)
         state = self.states.get(key)
         if state is None:
             if len(self.states) >= self.max_states:
@@ -130,7 +132,7 @@ class Transducer(dict):
                 state = state[byte]
                 ends.append(state.ended)
             last = at + STRETCH >= len(piece)
-            places = {len(ends)} if last else {len(ends) - len(begun) for begun, _ in state.ways}
+            places = {len(ends)} if last else {len(ends) - len(begun) for begun in state.ways[::2]}
             while len(places) > 1:  # go back to where all ways are one
                 latest = max(places)
                 places.remove(latest)
@@ -171,22 +173,27 @@ def load_transducer(path: str) -> Transducer:
     return Transducer(path)
 
 
-def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks_path: str, decode: bool = False) -> DataFrame:
     """(doc_id, ids) with the token ids of each whole text as little-endian 32-bit integers.
 
     ``ranks_path`` names a file of token ranks that every executor can read. There are no
     special tokens: their strings in a text are ordinary text. A null or empty text has no ids.
-    Repeated rows each get their row; other columns of ``docs`` are ignored, and an empty table
-    gives an empty result.
+    With ``decode``, a column ``text`` follows that is decoded from the ids. Repeated rows each
+    get their row; other columns of ``docs`` are ignored, and an empty table gives an empty
+    result.
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_transducer(ranks_path)
         for batch in batches:
-            ids = [b"".join(bpe.encode(text.as_py() or "")) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(each, "doc_id long, ids binary")
+            for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
+                ids = [b"".join(bpe.encode(text.as_py() or "")) for text in part.column(1)]
+                columns = {"doc_id": part.column(0), "ids": pa.array(ids, pa.binary())}
+                if decode:
+                    columns["text"] = pa.array(["".join(bpe.decode([x])) for x in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(each, "doc_id long, ids binary" + ", text string" * decode)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -83,11 +83,11 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transducer_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's ids, and of the text decoded from them."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = bpe_transducer.encode_documents(spark.read.parquet(table_path(data_dir, "documents")), ranks)
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    encoded = bpe_transducer.encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), decode=True)
     n_tokens = (F.octet_length("ids") / bpe_transducer.ID.itemsize).cast("long")
     digests = [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")]
-    return bpe_transducer.decode_documents(encoded, ranks).select("doc_id", n_tokens.alias("n_tokens"), *digests)
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), *digests)
 
 
 def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

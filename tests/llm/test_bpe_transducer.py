@@ -53,6 +53,7 @@ def test_odd_rows(spark):
     found = decode_documents(encode_documents(documents(spark, rows), path), path).collect()
     assert sorted((r.doc_id or 0, r.text) for r in found) == sorted((i or 0, text or "") for i, text in rows)
     assert {r.doc_id: len(r.ids) for r in found}[1] == 0
+    assert sorted(map(str, encode_documents(documents(spark, rows), path, decode=True).collect())) == sorted(map(str, found))
     assert encode_documents(documents(spark, []), path).count() == 0
     broken = spark.createDataFrame([(1, np.array([transducer_id(path, b"\xe6")], ID).tobytes()), (2, None)], "doc_id long, ids binary")
     assert sorted((r.doc_id, r.text) for r in decode_documents(broken, path).collect()) == [(1, "�"), (2, "")]
