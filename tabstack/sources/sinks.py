@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -55,6 +57,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def finished_table(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished under ``folder``, or else that of ``build``.
+
+    A table is written to a folder of its own attempt, and a marker that names this folder is
+    written last. So a run that was stopped leaves nothing that looks finished.
+    """
+    try:
+        attempt = spark.read.parquet(f"{folder}/finished").first()["attempt"]
+    except AnalysisException:  # nothing was finished there
+        attempt = f"{folder}/{uuid.uuid4().hex}"
+        write_table(build(), attempt)
+        spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(f"{folder}/finished")
+    return spark.read.parquet(attempt)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the shared folder.
 
