@@ -4,7 +4,8 @@ Paragraphs of an article share a path of tags from the root, and hold long text
 punctuation; menus and teasers have other paths with short text. Text length and punctuation
 are summed for each path, fused into one score, smoothed over neighbouring blocks and
 compared with the page's own level. The element around the blocks that pass is the article,
-of which everything is kept except parts that are marked as something else.
+of which everything is kept except parts that are marked as something else. Where an id may
+as well name a part of the article, the mark only lowers the score of the paths under it.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ INLINE = set(
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LISTS = {"ul", "ol", "dl", "table"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "figcaption", "tr", "ul", "ol"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ARTICLE = {"article", "main"}
 # These never hold an article; the others are only marked as beside it.
 NO_ARTICLE = {"head", "button", "select", "template", "svg", "math", "object", "canvas", "audio", "video"}
@@ -45,6 +47,9 @@ ASIDE_WORDS = set(
     "subscribe subscription popup modal overlay comment comments commentlist reply replies disqus discussion sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs footer share sharing social related recommended recommendations pagination pager login signup search widget skip".split()
 )
+# Those that may also be the subject of an article's own part, and what an id of this kind divides its paths' scores by.
+DOUBTFUL_WORDS = set("ads advertising banner consent cookies discussion menu navigation notice notices promotion recommended recommendations related search sharing social subscription".split())
+DOUBTFUL_SHARE = 2
 # Characters from which a block with punctuation counts as prose.
 PROSE_CHARS = 40
 # An element around the article has more than this many times the text that no mark covers.
@@ -54,12 +59,15 @@ WRAPPED = 4
 class Element:
     """An open tag of the page: its place in the tree and whether it is beside the article."""
 
-    __slots__ = ("aside", "chosen", "in_article", "inside", "marked", "name", "parent", "path", "prose")
+    __slots__ = ("aside", "block", "chosen", "doubted", "in_article", "inside", "marked", "name", "parent", "path", "prose")
 
     def __init__(self, name: str, parent: Element | None, aside: bool, marked: bool, path: int) -> None:
         self.name, self.parent, self.aside, self.marked, self.path = name, parent, aside, marked, path
         self.chosen, self.inside, self.prose = 0, False, 0
         self.in_article = name in ARTICLE or bool(parent and parent.in_article)
+        # The nearest element that is no inline one, and the outermost one with a doubtful id.
+        self.block: Element = parent.block if parent and name in INLINE else self
+        self.doubted: Element | None = parent and parent.doubted
 
     def up(self) -> Iterator[Element]:
         """The element and those around it."""
@@ -74,20 +82,25 @@ def is_hidden(name: str, marks: str, inside: Element) -> bool:
     return inside.aside or name in NO_ARTICLE or any(hidden for _, _, hidden in MARKS.findall(marks))
 
 
-def is_marked(name: str, marks: str, inside: Element) -> bool:
-    """Whether a new element is marked as a menu, notice, advert, form or the like."""
+def is_marked(name: str, marks: str, inside: Element) -> bool | None:
+    """Whether a new element is marked as a menu, notice, advert, form or the like; null if in doubt."""
     if name in ASIDE:
         return True
-    in_article = name in ARTICLE or inside.in_article
+    in_article, doubted = name in ARTICLE or inside.in_article, False
     if name == "header" and not in_article:
         return True
     for kind, value, _ in MARKS.findall(marks):
-        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
-        if kind.lower() == "role" and words & ASIDE_ROLES:
+        kind, words = kind.lower(), set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
+        if kind == "role" and words & ASIDE_ROLES:
             return True
-        if kind and kind.lower() != "role" and name not in ("html", "body", *ARTICLE) and (words & ASIDE_WORDS or "header" in words and not in_article):
+        if not kind or kind == "role" or name in ("html", "body", *ARTICLE) or kind == "id" and name in HEADINGS:
+            continue  # an id of a heading repeats its text
+        found = words & ASIDE_WORDS or in_article is False and words & {"header"}
+        if found and kind == "id" and in_article and found <= DOUBTFUL_WORDS:
+            doubted = True
+        elif found:
             return True
-    return False
+    return None if doubted else False
 
 
 def set_asides(elements: list[Element], blocks: list[tuple[Element, list[tuple[Element, str]]]]) -> None:
@@ -136,14 +149,9 @@ def text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     blocks: list[tuple[Element, list[tuple[Element, str]]]] = []
     parts: list[tuple[Element, str]] = []
 
-    def block_of(element: Element) -> Element:
-        while element.name in INLINE and element.parent:
-            element = element.parent
-        return element
-
     def end_block() -> None:
         if parts:
-            blocks.append((block_of(at), parts.copy()))
+            blocks.append((at.block, parts.copy()))
         parts.clear()
 
     def close(element: Element) -> Element:
@@ -177,15 +185,17 @@ def text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         if name not in INLINE:
             end_block()
         if closing:
-            match = next((e for e in at.up() if e.name == name), None) if opened[name] else None
-            if match and (name not in INLINE or block_of(at) is block_of(match)):
-                at = close(match)
+            for e in at.up() if opened[name] else ():
+                if e.name == name:
+                    at = close(e)
+                    break
+                if name in INLINE and e.name not in INLINE:
+                    break
             continue
         if name not in INLINE:
-            open_p = next((e for e in at.up() if e.name not in INLINE), root)
-            if open_p.name == "p":
-                at = close(open_p)
-            for e in list(at.up()) if name in ENDS else ():
+            if at.block.name == "p":
+                at = close(at.block)
+            for e in at.up() if any(opened[n] for n in ENDS.get(name, ())) else ():
                 if e.name in ENDS[name]:
                     at = close(e)
                     if name != "tr" or e.name == "tr":
@@ -194,7 +204,10 @@ def text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
                     break
         opened[name] += 1
         hidden = is_hidden(name, marks, at)
-        at = Element(name, at, hidden, not hidden and is_marked(name, marks, at), paths.setdefault((at.path, name), len(paths) + 1))
+        marked = not hidden and is_marked(name, marks, at)
+        at = Element(name, at, hidden, marked is True, paths.setdefault((at.path, name), len(paths) + 1))
+        if marked is None:
+            at.doubted = at.doubted or at
         elements.append(at)
     end_block()
     set_asides(elements, blocks)
@@ -217,8 +230,13 @@ def main_text(html: str | None) -> str:
     around = [scores[0], *scores, scores[-1]]
     smooth = [(around[i] + 2 * around[i + 1] + around[i + 2]) / 4 for i in range(len(scores))]
     level = sum(s * len(text) for s, (_, text) in zip(scores, blocks, strict=True)) / sum(len(text) for _, text in blocks)
+    under: dict[Element | None, list[float]] = defaultdict(lambda: [0, 0])
+    for (element, text), score in zip(blocks, scores, strict=True):
+        under[element.doubted][0] += score * len(text)
+        under[element.doubted][1] += len(text)
+    beside = {e for e, (score, n) in under.items() if e and score / n / DOUBTFUL_SHARE < level / 4}
     chosen = [e for e, s, own in zip((e for e, _ in blocks), smooth, scores, strict=True) if min(s, own) >= level / 4]
-    chosen = chosen or [e for e, _ in blocks]
+    chosen = [e for e in chosen if e.doubted not in beside] or [e for e, _ in blocks if e.doubted not in beside] or [e for e, _ in blocks]
 
     for element in chosen:
         element.chosen += 1
@@ -230,7 +248,7 @@ def main_text(html: str | None) -> str:
     article = next((e for e in article.up() if e.name in ARTICLE), article)
     for element in elements:
         element.inside = element is article or bool(element.parent and element.parent.inside)
-    return "\n".join(text for element, text in blocks if element.inside)
+    return "\n".join(text for element, text in blocks if element.inside and element.doubted not in beside)
 
 
 def extract_main_text(html: Column) -> Column:

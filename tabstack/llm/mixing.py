@@ -133,9 +133,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, max_
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """The rows of ``docs`` as often as the mix holds them, with their columns as they are."""
+    """The rows of ``docs`` as often as the mix holds them, with their columns as they are.
+
+    Null and empty texts have no words: they come along in whole repeats of their source, and
+    a null source is a source of its own. An empty table gives an empty result.
+    """
     drawn = materialize(with_draws(docs.select("doc_id", "source", "text")).drop("text"), "mix-draws")
     plan = mixing_plan(drawn, weights, max_repeats)
-    names = [F.col(f"`{c}`") for c in docs.columns]
-    counted = with_draws(docs).join(plan, F.col("source").eqNullSafe(F.col("mix_source"))).withColumn("mix_times", times_taken())
-    return counted.where("mix_times > 0").withColumn("mix_time", F.explode(F.sequence(F.lit(1), F.col("mix_times")))).select(*names)
+    # All columns travel as one, so that none can clash with those of the plan.
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("mix_row")
+    counted = with_draws(docs.select(whole, "doc_id", "source", "text")).drop("text").join(plan, F.col("source").eqNullSafe(F.col("mix_source"))).withColumn("mix_times", times_taken())
+    return counted.where("mix_times > 0").withColumn("mix_time", F.explode(F.sequence(F.lit(1), F.col("mix_times")))).select("mix_row.*")

@@ -91,7 +91,8 @@ def votes(m: Column) -> dict[str, Column]:
         "words_with_letters": by_share(m["n_letter_words"], m["n_words"], 0.8, 0.95),
         "word_length": bad_if(~(m["word_chars"] / words).between(2.5, 15)),
         "symbols": bad_if(m["n_symbols"] / words >= 0.1),
-        "capitals": bad_if(m["n_upper"] > m["n_lower"]),
+        # Only A-Z and a-z are counted, so a text mostly in other letters is not judged.
+        "capitals": bad_if((m["n_upper"] > m["n_lower"]) & (2 * (m["n_upper"] + m["n_lower"]) >= m["n_letters"])),
         "repeated_lines": bad_if(2 * m["n_dup_lines"] >= F.greatest(m["n_lines"], F.lit(3))),
     }
 

@@ -195,13 +195,18 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     Documents are linked when their fingerprints differ in at most ``max_bits`` bits;
     ``component_id`` is the smallest doc_id that links reach, the document's own included.
     A null, empty or blank text has fingerprint zero and is linked like any other. Repeated
-    rows each get their row; other columns of ``docs`` are ignored.
+    rows each get their row; other columns of ``docs`` are ignored. Documents without a doc_id
+    link others too; where no document that links reach has an id, ``component_id`` is null.
     """
     marked = materialize(fingerprints(docs, shingle_words), "simhash-fingerprints")
     nodes = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("node")), "simhash-nodes")
+    # Numbers above all ids stand in for missing ones.
+    top = max(0, nodes.agg(F.max("node")).first()[0] or 0)
+    nodes = nodes.withColumn("node", F.coalesce("node", top + 1 + F.pmod(F.xxhash64("bits"), F.lit((1 << 63) - 1 - top))))
     found = connected_components(near_links(nodes, max_bits)).withColumnRenamed("node", "linked")
     of_bits = nodes.join(found, F.col("node") == F.col("linked"), "left")
-    of_bits = materialize(of_bits.select("bits", F.coalesce("component", "node").alias("component_id")), "simhash-components")
+    smallest = F.coalesce("component", "node")
+    of_bits = materialize(of_bits.select("bits", F.when(smallest <= top, smallest).alias("component_id")), "simhash-components")
     return marked.join(of_bits, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 

@@ -21,7 +21,8 @@ from tabstack.sources.sinks import materialize
 
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\??[^#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-TAG = re.compile(r"""(?is)<(link|meta)\b((?:[^"'>]++|"[^"]*"|'[^']*')*+)>""")
+# A tag that may lead elsewhere; comments and scripts are passed over as a whole.
+TAG = re.compile(r"""(?is)<!--.*?(?:-->|\Z)|<script\b.*?(?:</script|\Z)|<(link|meta|base)\b((?:[^"'>]++|"[^"]*"|'[^']*')*+)>""")
 ATTRIBUTE = re.compile(r"""(?s)([^\s=/"'>]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 REFRESH = re.compile(r"""(?is)^\s*[\d.]*\s*[;,]\s*(?:url\s*=)?\s*["']?(.*?)["']?\s*$""")
 
@@ -37,9 +38,12 @@ def path_of(url: Column) -> Column:
 
 
 def address_of(url: Column) -> Column:
-    """What two spellings of one address share: host, path and query; null if there is no host."""
-    host = host_of(url)
-    return F.when(host != "", F.concat(F.lit("://"), host, path_of(url), F.regexp_extract(url, ADDRESS, 3)))
+    """What two spellings of one address share: host, path and query; null if there is no host.
+
+    An empty path is the same as ``/``.
+    """
+    host, path = host_of(url), path_of(url)
+    return F.when(host != "", F.concat(F.lit("://"), host, F.when(path == "", "/").otherwise(path), F.regexp_extract(url, ADDRESS, 3)))
 
 
 def deciding_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
@@ -57,21 +61,32 @@ def deciding_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def leads_to(url: str | None, html: str) -> list[str]:
-    """Addresses that the page names as its canonical one or redirects to."""
-    found = []
+    """Addresses that the page names as its canonical one or redirects to.
+
+    They start from the page's first base address, if it names one.
+    """
+    found, bases = [], []
     for tag, inside in TAG.findall(html):
         said = {name.lower(): unescape(value.strip("\"'")) for name, value in ATTRIBUTE.findall(inside)}
         if tag.lower() == "link" and "canonical" in said.get("rel", "").lower().split():
             found.append(said.get("href", ""))
         elif tag.lower() == "meta" and said.get("http-equiv", "").lower() == "refresh" and (to := REFRESH.match(said.get("content", ""))):
             found.append(to[1])
-    joined = []
-    for target in found:
+        elif tag.lower() == "base" and "href" in said:
+            bases.append(said["href"])
+    start = next(iter(joined(url or "", bases[:1])), url or "")
+    return joined(start, found)
+
+
+def joined(start: str, targets: list[str]) -> list[str]:
+    """Whole addresses of links on a page at ``start``; those that are no addresses are left out."""
+    whole = []
+    for target in targets:
         try:
-            joined.append(urljoin(url or "", target.strip()))
-        except ValueError:  # not an address
+            whole.append(urljoin(start, target.strip()))
+        except ValueError:
             continue
-    return [x for x in joined if x]
+    return [x for x in whole if x]
 
 
 def alias_links(pages: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tabstack.llm.chat import render_conversations
 from tabstack.llm.main_text import extract_main_text, main_text
 from tabstack.llm.mixing import mix_sources, mixed_documents, source_targets, with_draws
 from tabstack.llm.neighbours import nearest
+from tabstack.llm.quality import judge_quality
 from tests.llm.helpers import documents, needs_tokenizers
 
 LONG = "A paragraph with commas, full stops, and enough words to count as prose; it goes on."
@@ -148,3 +149,18 @@ def test_pipeline_over_the_smallest_tables(spark, sf0001):
     encoded = corpus_pipeline.run(spark, sf0001)
     assert encoded.columns == ["doc_id", "ids"]
     assert encoded.count() == now.count()
+
+
+def test_mixing_keeps_columns_whose_names_it_uses_itself(spark):
+    rows = [(i, f"some words of text {i}", f"s{i % 2}", 7, f"t{i}", i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_size int, target string, mix_times int")
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert {tuple(r) for r in mixed.collect()} <= set(rows) and mixed.count() > 20
+
+
+def test_capitals_among_other_letters_are_no_defect(spark):
+    # Made up for this test: a Russian text with a Latin abbreviation.
+    text = "Вчера вечером представители NATO встретились в столице и долго обсуждали новые планы на следующий год."
+    judged = judge_quality(documents(spark, [(1, text)] + [(i, f"{text} {i}".replace("NATO", "союза")) for i in range(2, 40)]))
+    assert judged.select(F.round("quality.probability", 6)).distinct().count() == 1

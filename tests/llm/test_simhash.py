@@ -81,3 +81,10 @@ def test_documents_without_an_id_stay_unless_copied(spark):
 
 def test_empty_table(spark):
     assert simhash_components(documents(spark, [])).count() == 0
+
+
+def test_near_copies_without_ids(spark):
+    text = " ".join(f"word{i}" for i in range(400))
+    docs = documents(spark, [(None, text), (5, f"{text} more"), (None, "quite another text without a twin"), (9, "one of its own")])
+    found = {r.fingerprint: (r.doc_id, r.component_id) for r in simhash_components(docs).collect()}
+    assert sorted(found.values(), key=str) == sorted([(None, 5), (5, 5), (None, None), (9, 9)], key=str)
