@@ -18,15 +18,21 @@ from tabstack.functions.scalars import category_string, cross_columns
 from tabstack.operators.ranking import global_rank
 
 
-def frequency_encode(rows: DataFrame, train: DataFrame, cols: Sequence[str], suffix: str = "_freq") -> DataFrame:
+def frequency_encode(rows: DataFrame, train: DataFrame | None, cols: Sequence[str], suffix: str = "_freq", counts_table: DataFrame | None = None) -> DataFrame:
     """Add ``<col>_freq``: rows of ``train`` with the same value byte for byte, else 0.
 
+    ``counts_table`` (column_name, value, n_rows), such as a stream keeps current, is read
+    instead of ``train`` where it is given.
+
     One small count table per column is joined on; Catalyst broadcasts those under the
     size threshold and adaptive skew handling splits a hot value otherwise.
     """
     out = rows
     for c in cols:
-        counts = train.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        if counts_table is None:
+            counts = train.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        else:
+            counts = counts_table.where(F.col("column_name") == c).select(F.col("value").alias("_v"), F.col("n_rows").alias("_n"))
         out = out.join(counts, out[c] == counts["_v"], "left").select(
             *[out[x] for x in out.columns], F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(f"{c}{suffix}")
         )
