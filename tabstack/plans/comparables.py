@@ -26,7 +26,7 @@ def place_vectors(ws: Workspace) -> DataFrame:
 
     A place with several cost rows has their mean. An indicator without any number counts as 0.
     """
-    scaler = embedding.fit_scaler(ws.both_rows(INDICATOR_COLUMNS), INDICATOR_COLUMNS)
+    scaler = embedding.fit_scaler(ws.both_places, INDICATOR_COLUMNS)
     places = ws.clean_costs.groupBy(*PLACE_KEYS).agg(*[F.avg(c).alias(c) for c in INDICATOR_COLUMNS])
     x = F.array(*[F.coalesce(z, F.lit(0.0)) for z in scaler.columns()])
     # The ids are fixed by writing the table.

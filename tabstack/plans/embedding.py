@@ -1,8 +1,8 @@
 """Jobs that embed the standardized indicators: scaler, principal components, clusters.
 
 All three fit on train and request rows together, each row counted, so a city weighs as
-much as its row count; the fitted state (52 means and deviations, a 52 x 10 loading
-matrix, 8 centroids) is small and is applied to rows as column expressions.
+much as its row count. Rows of one place share their indicators: they are counted first, the
+fits run over places, and rows get their scores and clusters by a join with the cost rows.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabstack.operators import embedding
 from tabstack.plans.inputs import Workspace
 from tabstack.plans.sql_fragments import INDICATORS, REQUEST_ROWS_SQL, TRAIN_ROWS_SQL
-from tabstack.sources.tables import INDICATOR_COLUMNS
+from tabstack.sources.tables import INDICATOR_COLUMNS, PLACE_KEYS
 
 N_COMPONENTS = 10
 N_CLUSTERS = 8
@@ -20,13 +20,9 @@ N_RESTARTS = 10
 SEED = 42
 
 
-def _rows(ws: Workspace) -> DataFrame:
-    return ws.both_rows(INDICATOR_COLUMNS)
-
-
 def indicator_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population deviation of each indicator over train and request rows together."""
-    return embedding.scaler_moments(_rows(Workspace(spark, data_dir)), INDICATOR_COLUMNS)
+    return embedding.scaler_moments(Workspace(spark, data_dir).both_places, INDICATOR_COLUMNS)
 
 
 _IND = ", ".join(INDICATORS)
@@ -38,43 +34,40 @@ UNPIVOT INCLUDE NULLS (value FOR name IN ({_IND})) GROUP BY name
 """
 
 
-def standardized_rows(ws: Workspace) -> tuple[DataFrame, list[str]]:
-    rows = _rows(ws)
-    scaler = embedding.fit_scaler(rows, INDICATOR_COLUMNS)
-    return embedding.standardized(rows, scaler, ["split", "row_id"])
-
-
-def pca_scores(ws: Workspace) -> tuple[DataFrame, list[str]]:
-    z, zcols = standardized_rows(ws)
-    comps = embedding.fit_pca(z, zcols, N_COMPONENTS)
-    return z.select("split", "row_id", *zcols, *comps.columns(zcols)), zcols
+def standardized_places(ws: Workspace) -> tuple[embedding.Scaler, DataFrame, list[str]]:
+    """The scaler, and the places of all rows in its units with their ``n_rows``."""
+    scaler = embedding.fit_scaler(ws.both_places, INDICATOR_COLUMNS)
+    return scaler, *embedding.standardized(ws.both_places, scaler, ["n_rows"])
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train and request row projected on the top ten principal components."""
-    scores, _ = pca_scores(Workspace(spark, data_dir))
-    return scores.select("split", "row_id", *[f"pca_{i}" for i in range(N_COMPONENTS)])
+    ws = Workspace(spark, data_dir)
+    scaler, places, zcols = standardized_places(ws)
+    comps = embedding.fit_pca(places, zcols, N_COMPONENTS)
+    costs, _ = embedding.standardized(ws.cost_rows(), scaler, [*PLACE_KEYS, "known"])
+    return ws.with_place_values(costs.select("*", *comps.columns(zcols)), [f"pca_{i}" for i in range(N_COMPONENTS)])
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance of each of the top ten components and its share of the total."""
-    scores, zcols = pca_scores(Workspace(spark, data_dir))
-    return embedding.explained_variance(scores, zcols, N_COMPONENTS)
-
-
-def clustered_rows(ws: Workspace) -> tuple[DataFrame, list[str]]:
-    z, zcols = standardized_rows(ws)
-    clusters = embedding.fit_kmeans(z, zcols, N_CLUSTERS, N_RESTARTS, SEED)
-    return embedding.assign_clusters(z, zcols, clusters, ["split", "row_id"]), zcols
+    _, places, zcols = standardized_places(Workspace(spark, data_dir))
+    comps = embedding.fit_pca(places, zcols, N_COMPONENTS)
+    rows = [(i, v, v / comps.total_variance if comps.total_variance else None) for i, v in enumerate(comps.variances)]
+    return spark.createDataFrame(rows, "component int, eigenvalue double, explained_ratio double")
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train and request row's cost-of-living cluster (best of ten seeded k-means runs)."""
-    assigned, _ = clustered_rows(Workspace(spark, data_dir))
-    return assigned.select("split", "row_id", "cost_cluster")
+    ws = Workspace(spark, data_dir)
+    scaler, places, zcols = standardized_places(ws)
+    clusters = embedding.fit_kmeans(places, zcols, N_CLUSTERS, N_RESTARTS, SEED)
+    costs, _ = embedding.standardized(ws.cost_rows(), scaler, [*PLACE_KEYS, "known"])
+    return ws.with_place_values(embedding.assign_clusters(costs, zcols, clusters, [*PLACE_KEYS, "known"]), ["cost_cluster"])
 
 
 def kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, centre and within-cluster sum of squares of the eight clusters."""
-    assigned, zcols = clustered_rows(Workspace(spark, data_dir))
-    return embedding.cluster_summary(assigned, zcols)
+    _, places, zcols = standardized_places(Workspace(spark, data_dir))
+    clusters = embedding.fit_kmeans(places, zcols, N_CLUSTERS, N_RESTARTS, SEED)
+    return embedding.cluster_summary(embedding.assign_clusters(places, zcols, clusters, ["n_rows"]), zcols)

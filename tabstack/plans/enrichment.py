@@ -80,7 +80,7 @@ SELECT 'request', request_id, country, state, city, role, CAST(NULL AS DOUBLE),
 def group_indicator_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median of every indicator over train rows by country and, separately, by state name."""
     ws = Workspace(spark, data_dir)
-    return regional.group_indicator_medians(ws.train_rows)
+    return regional.group_indicator_medians(ws.train_places)
 
 
 _TRAIN_LONG_BY_LEVEL_SQL = f"""
@@ -104,8 +104,8 @@ def indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_outside`` counts request rows outside the range of the train rows. Both are null or
     zero for an indicator that one side does not have.
     """
-    rows = Workspace(spark, data_dir).both_rows(INDICATOR_COLUMNS)
-    places = rows.groupBy("split", *INDICATOR_COLUMNS).agg(F.count("*").alias("n"))
+    rows = Workspace(spark, data_dir).both_places
+    places = rows.groupBy("split", *INDICATOR_COLUMNS).agg(F.sum("n_rows").alias("n"))
     long = unpivot_columns(places, ["split", "n"], INDICATOR_COLUMNS, "indicator", "value")
     counted = [F.coalesce(F.sum(F.when((F.col("split") == s) & F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias(s) for s in ("train", "request")]
     values = long.groupBy("indicator", "value").agg(*counted).withColumn("range", value_range(F.col("value")))
@@ -135,13 +135,13 @@ def indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_country_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate per-country indicator medians over train rows (rank error within 1%)."""
-    ws = Workspace(spark, data_dir)
-    return regional.approx_group_medians(ws.train_rows, "country")
+    # The rows are read once, so nothing is written.
+    return regional.approx_group_medians(Workspace(spark, data_dir, persist=False).train_rows, "country")
 
 
 def _attach(ws: Workspace, level: str, n_indicators: int, suffix: str) -> DataFrame:
     indicators = list(range(1, n_indicators + 1))
-    medians = regional.group_indicator_medians(ws.train_rows, levels=(level,), cols=INDICATOR_COLUMNS[:n_indicators])
+    medians = regional.group_indicator_medians(ws.train_places, levels=(level,), cols=INDICATOR_COLUMNS[:n_indicators])
     rows = ws.both_rows([level])
     return regional.attach_group_medians(rows, medians, level, indicators, suffix, keep=["split", "row_id"])
 

@@ -106,6 +106,39 @@ class Workspace:
         """The enriched request rows without their indicators."""
         return self.keep(self._enriched(self.request_facts, []), "request_keys")
 
+    @cached_property
+    def train_places(self) -> DataFrame:
+        """The places of the training rows with their indicators, and how many rows each stands for."""
+        return self._places(self.train_facts, "train_places")
+
+    @cached_property
+    def both_places(self) -> DataFrame:
+        """The places of train and request rows with their indicators: (split, n_rows, ...).
+
+        Statistics of the indicators are taken from these: facts are counted by place before
+        they meet the 52 columns, which therefore are never written for each fact.
+        """
+        requests = self._places(self.request_facts, "request_places")
+        return self.train_places.withColumn("split", F.lit("train")).unionByName(requests.withColumn("split", F.lit("request")))
+
+    def _places(self, facts: DataFrame, name: str) -> DataFrame:
+        counted = facts.groupBy(*PLACE_KEYS).agg(F.count("*").alias("n_rows"))
+        return self.keep(self._enriched(counted, INDICATOR_COLUMNS), name)
+
+    def cost_rows(self) -> DataFrame:
+        """The cleaned cost rows, and with ``known`` false the one that stands for all other places."""
+        schema = ", ".join([*(f"{k} string" for k in PLACE_KEYS), *(f"{c} double" for c in INDICATOR_COLUMNS)])
+        missing = self.spark.createDataFrame([(None, None, None, *self.medians)], schema).withColumn("known", F.lit(False))
+        return self.clean_costs.select(*PLACE_KEYS, *INDICATOR_COLUMNS, F.lit(True).alias("known")).unionByName(missing)
+
+    def with_place_values(self, values: DataFrame, cols: list[str]) -> DataFrame:
+        """(split, row_id, *cols) for train and request rows, from ``cols`` of the cost rows."""
+        values = self.keep(values.select(*PLACE_KEYS, "known", *cols), "place_values")
+        missing, known = values.where("not known").first(), values.where("known")
+        parts = [(self.train_facts, "obs_id", "train"), (self.request_facts, "request_id", "request")]
+        found = [enrich_left(facts.select(F.lit(split).alias("split"), F.col(key).alias("row_id"), *PLACE_KEYS), known, [missing[c] for c in cols], value_cols=cols) for facts, key, split in parts]
+        return found[0].unionByName(found[1]).select("split", "row_id", *[F.col(c).cast(values.schema[c].dataType) for c in cols])
+
     def both_rows(self, cols: list[str]) -> DataFrame:
         """Train and request rows stacked as (split, row_id, *cols)."""
         wide = not set(cols).isdisjoint(INDICATOR_COLUMNS)

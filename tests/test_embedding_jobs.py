@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tabstack.operators.embedding import standardized
 from tabstack.plans import embedding as jobs
+from tabstack.sources.tables import INDICATOR_COLUMNS
 from tests.conftest import assert_same_rows, duck
 
 
@@ -16,7 +18,9 @@ def test_scaler_matches_sql(spark, sf001):
 @pytest.fixture(scope="module")
 def zmatrix(spark, sf001):
     ws = jobs.Workspace(spark, sf001)
-    z, zcols = jobs.standardized_rows(ws)
+    # Taken from the joined rows, which the jobs themselves do not build.
+    scaler, _, _ = jobs.standardized_places(ws)
+    z, zcols = standardized(ws.both_rows(INDICATOR_COLUMNS), scaler, ["split", "row_id"])
     pdf = z.toPandas()
     return pdf, zcols
 
@@ -39,15 +43,17 @@ def test_pca_matches_numpy(spark, sf001, zmatrix):
     c = np.cov(s, rowvar=False, bias=True)
     assert np.abs(c - np.diag(np.diag(c))).max() < 1e-6 * var.max()
     # Well-separated components match NumPy's, with the largest loading positive.
-    merged = scores.merge(pdf, on=["split", "row_id"]).drop_duplicates(["split", "row_id"])
+    # A row with several cost rows has as many scores, in no order.
     for i in range(10):
         gap_prev = vals[i - 1] / vals[i] - 1 if i > 0 else 1
         gap_next = vals[i] / vals[i + 1] - 1
         if min(gap_prev, gap_next) < 0.01:
             continue
         v = vecs[:, i] * np.sign(vecs[np.argmax(np.abs(vecs[:, i])), i])
-        want = merged[zcols].to_numpy() @ v
-        assert np.allclose(merged[f"pca_{i}"].to_numpy(), want, atol=1e-6)
+        want = pdf[["split", "row_id"]].assign(score=x @ v).sort_values(["split", "row_id", "score"])
+        found = scores.sort_values(["split", "row_id", f"pca_{i}"])
+        assert (want["row_id"].to_numpy() == found["row_id"].to_numpy()).all()
+        assert np.allclose(found[f"pca_{i}"].to_numpy(), want["score"].to_numpy(), atol=1e-6)
 
 
 def test_kmeans_laws(spark, sf001, zmatrix):
