@@ -9,8 +9,8 @@ from tabstack.functions.scalars import (
     log_target,
     month_start_utc,
     nan_to_null,
-    normalize_name,
     parse_number,
+    tidy_name,
     usable_salary,
 )
 
@@ -28,7 +28,7 @@ __all__ = [
     "log_target",
     "month_start_utc",
     "nan_to_null",
-    "normalize_name",
     "parse_number",
+    "tidy_name",
     "usable_salary",
 ]

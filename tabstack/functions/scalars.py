@@ -96,13 +96,12 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
-def normalize_name(c: str | Column) -> Column:
-    """Canonical spelling of a place or role name.
+def tidy_name(c: str | Column) -> Column:
+    """A name in lower case with outer white space removed and inner runs collapsed to one space.
 
-    NFC, outer white space removed, inner runs of white space collapsed to one space,
-    lower case; NULL or a result that is empty becomes NULL. Idempotent.
+    NULL or a result that is empty becomes NULL.
     """
-    t = F.lower(F.trim(F.regexp_replace(nfc(col_(c)), r"(?U)\s+", " ")))
+    t = F.lower(F.trim(F.regexp_replace(col_(c), r"(?U)\s+", " ")))
     return F.when(t != "", t)
 
 

@@ -1,4 +1,4 @@
-"""Data-quality audits of the raw feeds: repeats, namesakes, lateness, key spelling, profiles.
+"""Data-quality audits of the raw feeds: repeats, namesakes, lateness, implausible values, profiles.
 
 All of these are single grouped aggregations (or a semi-join against distinct keys) over
 the raw tables; approximate variants use bounded sketches (HyperLogLog, quantile
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstack.functions.scalars import blank_to_null, month_start_utc, normalize_name
+from tabstack.functions.scalars import blank_to_null, month_start_utc
+from tabstack.operators.names import composed_names, normalize_names
+from tabstack.operators.stats import exact_median
 from tabstack.plans.inputs import Workspace
 from tabstack.plans.sql_fragments import INDICATORS, USABLE_OBS_SQL
 from tabstack.sources.tables import PLACE_KEYS
@@ -120,40 +122,13 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def normalize_place_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place and role names of observations, requests and cost rows in canonical spelling."""
-    ws = Workspace(spark, data_dir)
-    names = ["country", "state", "city", "role"]
-    t = ws.obs.select(F.lit("train").alias("split"), F.col("obs_id").alias("row_id"), *[normalize_name(c).alias(c) for c in names])
-    r = ws.requests.select(F.lit("request").alias("split"), F.col("request_id").alias("row_id"), *[normalize_name(c).alias(c) for c in names])
-    c = ws.costs.select(
-        F.lit("cost").alias("split"), F.lit(None).cast("bigint").alias("row_id"),
-        *[normalize_name(k).alias(k) for k in PLACE_KEYS], F.lit(None).cast("string").alias("role"),
-    )
-    return t.unionByName(r).unionByName(c)
-
-
-def _matches(rows: DataFrame, cost_keys: DataFrame, key_exprs) -> DataFrame:
-    """Flag rows whose key equals some cost key (missing equals missing)."""
-    keyed = rows.select("*", *[key_exprs(k).alias(f"_r_{k}") for k in PLACE_KEYS])
-    # Distinct keys: the flag never multiplies rows.
-    ck = cost_keys.select(*[key_exprs(k).alias(f"_c_{k}") for k in PLACE_KEYS]).distinct()
-    ck = ck.withColumn("_hit", F.lit(True))
-    cond = [F.col(f"_r_{k}").eqNullSafe(F.col(f"_c_{k}")) for k in PLACE_KEYS]
-    return keyed.join(ck, cond, "left").select(*rows.columns, F.coalesce("_hit", F.lit(False)).alias("_m"))
-
-
-def normalized_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per split: rows, rows matching a cost row as stored, and after normalizing names."""
-    ws = Workspace(spark, data_dir)
-    rows = ws.clean_obs.select(F.lit("train").alias("split"), F.col("obs_id").alias("row_id"), *PLACE_KEYS).unionByName(
-        ws.requests.select(F.lit("request").alias("split"), F.col("request_id").alias("row_id"), *PLACE_KEYS)
-    )
-    raw = _matches(rows, ws.costs, blank_to_null).withColumnRenamed("_m", "_raw")
-    both = _matches(raw, ws.costs, normalize_name).withColumnRenamed("_m", "_norm")
-    return both.groupBy("split").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.count_if("_raw").cast("bigint").alias("n_matched_raw"),
-        F.count_if("_norm").cast("bigint").alias("n_matched_normalized"),
-    )
+def implausible_salaries(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:
+    """Salaries more than ``factor`` times above or below the median of their country.
 
+    Spelling variants of a country count as one; rows without a country form one group.
+    """
+    obs = Workspace(spark, data_dir).clean_obs.select("obs_id", "country", "salary_average")
+    obs = normalize_names(obs, ["country"], composed_names((obs, ["country"])))
+    usual = exact_median(obs, ["country"], "salary_average", median_col="country_median").select(F.col("country").alias("_country"), "country_median")
+    far = obs.join(usual, F.col("country").eqNullSafe(F.col("_country"))).withColumn("ratio", F.col("salary_average") / F.col("country_median"))
+    return far.where((F.col("ratio") > factor) | (F.col("ratio") < 1 / factor)).select("obs_id", "country", "salary_average", "country_median", "ratio").distinct()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,27 +56,3 @@ def test_approx_salary_quantiles_rank_error(spark, sf001):
         for q, v in ((0.1, r["p10"]), (0.5, r["p50"]), (0.9, r["p90"])):
             pos = [i for i, x in enumerate(xs) if x == v]
             assert pos and min(abs(p - q * n) for p in pos) <= 0.01 * n + 1
-
-
-def _py_norm(s):
-    if s is None:
-        return None
-    t = " ".join(unicodedata.normalize("NFC", s).split()).lower()
-    return t or None
-
-
-def test_normalize_place_keys_matches_python(spark, sf001):
-    out = jobs.normalize_place_keys(spark, sf001).where(F.col("split") == "train").collect()
-    raw = {r["obs_id"]: r for r in spark.read.parquet(f"{sf001}/salary_obs.parquet").collect()}
-    for r in out:
-        src = raw[r["row_id"]]
-        for c in ("country", "state", "city", "role"):
-            assert r[c] == _py_norm(src[c]), (c, src[c], r[c])
-            assert _py_norm(r[c]) == r[c]
-
-
-def test_normalized_key_matches_law(spark, sf001):
-    rows = jobs.normalized_key_matches(spark, sf001).collect()
-    assert {r["split"] for r in rows} == {"train", "request"}
-    for r in rows:
-        assert r["n_rows"] >= r["n_matched_normalized"] >= r["n_matched_raw"]
