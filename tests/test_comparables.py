@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tabstack.operators import nearest
 from tabstack.operators.nearest import nearest_points
 from tabstack.plans import embedding
 from tabstack.plans.comparables import comparable_cities
@@ -32,6 +33,25 @@ def test_nearest_points_are_exact(spark, n, pivots):
     assert all(query != point and np.isclose(np.linalg.norm(own[query] - x[point]), away) for (query, _), (point, away) in found.items())
 
 
+def test_many_points_without_groups_need_few_cells(spark, monkeypatch):
+    """Distances between random vectors of many dimensions rule out no cell."""
+    monkeypatch.setattr(nearest, "EXACT_POINTS", 1000)
+    monkeypatch.setattr(nearest, "CELL_POINTS", 50)
+    visited, real = [], nearest.cells_to_visit
+    monkeypatch.setattr(nearest, "cells_to_visit", lambda *args: visited.append(real(*args)) or visited[-1])
+    draw = np.random.default_rng(4)
+    x = np.vstack([draw.normal(size=(3000, 8)) @ draw.normal(size=(8, 30)), np.full((1, 30), 500.0)])  # the last is far from all others
+    rows = [(i, row.tolist()) for i, row in enumerate(x)]
+    found = nearest_points(spark.createDataFrame(rows, TABLE), spark.createDataFrame(rows[::10], TABLE), 5, slack=0.05).toPandas()
+    assert visited[0] <= 32 < len(x) / 50  # cells of 61
+
+    near = {query: np.sort(np.delete(np.linalg.norm(x - x[query], axis=1), query))[:5] for query in range(0, len(x), 10)}
+    assert len(found) == 5 * len(near) == len(found.drop_duplicates(["query", "point"]))
+    true = np.array([near[query][rank - 1] for query, rank in zip(found["query"], found["rank"], strict=True)])
+    assert (found["distance"] <= 1.05 * true).mean() >= 0.95
+    assert np.allclose(found["distance"], np.linalg.norm(x[found["query"]] - x[found["point"]], axis=1))
+
+
 def test_no_points_or_no_queries(spark):
     none, one = spark.createDataFrame([], TABLE), spark.createDataFrame([(1, [0.0])], TABLE)
     assert nearest_points(none, one, 5).count() == nearest_points(one, none, 5).count() == 0
